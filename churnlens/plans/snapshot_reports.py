@@ -599,3 +599,37 @@ def tenure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .orderBy("tenure")
     )
+
+
+# ---------------------------------------------------------------- named views
+
+VIEW_BUILDERS = {
+    "telco_clean": flags.with_churn_flag,
+    "telco_price_tenure": flags.with_price_tenure_bands,
+    "telco_features": flags.addon_flags,
+    "telco_life": flags.demographic_flags,
+    "telco_price": flags.price_tiers,
+    "telco_tenure": flags.tenure_tiers,
+    "telco_tenure_12_24": lambda df: flags.tenure_tiers(df, 12, 24),
+    "telco_dashboard": lambda df: flags.dashboard_price_band(
+        flags.dashboard_tenure_band(flags.dashboard_flags(df))
+    ),
+}
+
+
+def publish_views(subscribers: DataFrame) -> list[str]:
+    """Register the flag, band and tier projections of ``subscribers`` as temporary views
+    under fixed names, replacing older definitions. Returns the view names."""
+    for name, build in VIEW_BUILDERS.items():
+        build(subscribers).createOrReplaceTempView(name)
+    return list(VIEW_BUILDERS)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the named views over the subscriber table and report each view's row count,
+    read through the views themselves with SQL."""
+    names = publish_views(tables.subscribers(spark, data_dir))
+    union = " UNION ALL ".join(
+        f"SELECT '{n}' AS view_name, count(*) AS row_count FROM {n}" for n in names
+    )
+    return spark.sql(union)
