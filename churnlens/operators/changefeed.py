@@ -23,8 +23,14 @@ VALID_OPS = [UPSERT, DELETE]
 
 
 def dedupe(changes: DataFrame) -> DataFrame:
-    """One row per ``change_id``; copies of a change are equal, so any copy serves."""
-    return changes.dropDuplicates(["change_id"])
+    """One row per ``change_id``; copies of a change are equal, so any copy serves.
+
+    Repeats are rare, so a map-side combine would shrink the shuffle by little. The rows are
+    hash-partitioned on ``change_id`` first (the shuffle the de-duplication needs anyway, and
+    one that no customer can skew), and both aggregate steps then run after it, spread over
+    all shuffle partitions rather than over the few tasks that read the input.
+    """
+    return changes.repartition("change_id").dropDuplicates(["change_id"])
 
 
 def snapshot_time() -> Column:

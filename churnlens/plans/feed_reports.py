@@ -102,13 +102,18 @@ def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 def approx_distinct_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers changed per week (Monday start), with exact change counts.
 
-    HyperLogLog++ with 1% relative standard deviation keeps each estimate well within 5%.
+    Repeated deliveries are collapsed first, by a shuffle on the change that
+    spreads evenly even when one customer owns many changes. The per-week aggregate then
+    keeps one HyperLogLog++ sketch (1% relative standard deviation, well within 5%) per task
+    and week, so neither aggregate carries a sketch per change.
     """
     df = _changes(spark, data_dir).select(
         F.to_date(F.date_trunc("week", "changed_at")).alias("week_start"), "change_id", "customerID"
     )
-    return df.groupBy("week_start").agg(
-        F.count_distinct("change_id").alias("changes"),
+    # Copies of a change are equal, so the customer is part of the change's key.
+    one_per_change = df.dropDuplicates(["week_start", "change_id", "customerID"])
+    return one_per_change.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("changes"),
         F.approx_count_distinct("customerID", 0.01).alias("approx_customers"),
     )
 

@@ -9,12 +9,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("subscribers", "subscriber_changes", "subscriber_csv", "known_values")
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -58,15 +55,3 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows data folder")
     return path
-
-
-def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with each stored table registered as a view."""
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/**/*.parquet')"
-                        if os.path.isdir(path) else
-                        f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
