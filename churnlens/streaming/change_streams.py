@@ -6,10 +6,13 @@ each batch held, so after a stop the unfinished batch is replayed with the same
 batch handlers are written to be replayed: every write is keyed by the batch id and
 replaces what an interrupted attempt left, so nothing is lost or applied twice.
 
-``current_state`` keeps the current-state table as numbered versions (``v=<n>`` after
-batch ``n - 1``). A version holds, per customer, the last applied change and its time,
-deletes included as tombstones, so a late change older than one already applied loses,
-and a late upsert cannot revive a deleted customer.
+``current_state`` keeps the current-state table as a compacted base plus one delta per
+batch. A batch writes only its own changes (``delta/batch=<b>``), so its cost follows the
+batch, not the table. Every ``compact_every`` batches the deltas are folded into a new base
+(``base/v=<n>``, holding everything before batch ``n``). Both hold, per customer, the last
+applied change and its time, deletes included as tombstones, so a late change older than
+one already applied loses, and a late upsert cannot revive a deleted customer. Readers fold
+the deltas newer than the base on the fly with the same per-customer ``max``.
 
 ``daily_churn_events`` keeps a de-duplicated log of changes partitioned by day, and per
 batch recounts only the days the batch touched.
@@ -54,13 +57,10 @@ def initial_state(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a batch of changes to a state table; keeps tombstones and change times."""
+def _state_rows(changes: DataFrame) -> DataFrame:
+    """Valid changes in state form: key, ``STATE_META`` and a ``rec`` struct."""
     cols = schema.RECORD_COLUMNS
-    kept = state.select(
-        "customerID", *STATE_META, F.struct(*[F.col(c) for c in cols]).alias("rec")
-    )
-    incoming = changes.where(F.col("op").isin(cf.VALID_OPS)).select(
+    return changes.where(F.col("op").isin(cf.VALID_OPS)).select(
         "customerID",
         F.lit(1).alias("src"),
         "changed_at",
@@ -68,7 +68,12 @@ def merge_batch(state: DataFrame, changes: DataFrame) -> DataFrame:
         "op",
         F.struct(*[F.col(c) for c in cols]).alias("rec"),
     )
-    last = kept.unionByName(incoming).groupBy("customerID").agg(cf.latest_struct().alias("last"))
+
+
+def _fold(state: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per customer, the decisive row among ``state`` and ``incoming`` (both in state form)."""
+    cols = schema.RECORD_COLUMNS
+    last = state.unionByName(incoming).groupBy("customerID").agg(cf.latest_struct().alias("last"))
     return last.select(
         "customerID",
         *[F.col(f"last.{m}").alias(m) for m in STATE_META],
@@ -76,16 +81,53 @@ def merge_batch(state: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _packed(state: DataFrame) -> DataFrame:
+    return state.select(
+        "customerID", *STATE_META, F.struct(*[F.col(c) for c in schema.RECORD_COLUMNS]).alias("rec")
+    )
+
+
+def merge_batch(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """Apply a batch of changes to a state table; keeps tombstones and change times."""
+    return _fold(_packed(state), _state_rows(changes))
+
+
 def current_view(state: DataFrame) -> DataFrame:
     """The current-state table: customers whose last applied change is not a delete."""
     return state.where(F.col("op") == F.lit(cf.UPSERT)).select(*schema.SUBSCRIBER_COLUMNS)
 
 
-def read_current_state(spark: SparkSession, state_root: str) -> DataFrame:
-    latest = sinks.latest_version(spark, state_root)
-    if latest is None:
+def _base_root(state_root: str) -> str:
+    return os.path.join(state_root, "base")
+
+
+def _delta_root(state_root: str) -> str:
+    return os.path.join(state_root, "delta")
+
+
+def state_through(
+    spark: SparkSession, state_root: str, last_batch: int | None = None, from_older_base: bool = False
+) -> DataFrame:
+    """The state after every batch up to ``last_batch`` (all batches when None): the newest
+    base at or before it, with the deltas after that base folded in. ``from_older_base``
+    skips a base made exactly after ``last_batch``, for rebuilding that base itself."""
+    bound = None if last_batch is None else last_batch + 1
+    limit = None if bound is None else (bound if from_older_base else bound + 1)
+    base_version = sinks.latest_version(spark, _base_root(state_root), before=limit)
+    if base_version is None:
         raise ValueError(f"no committed state under {state_root}")
-    return current_view(spark.read.parquet(sinks.version_path(state_root, latest)))
+    base = spark.read.parquet(sinks.version_path(_base_root(state_root), base_version))
+    deltas = sinks.read_if_present(spark, _delta_root(state_root))
+    if deltas is None:
+        return base
+    deltas = deltas.where(F.col("batch") >= F.lit(base_version))
+    if bound is not None:
+        deltas = deltas.where(F.col("batch") < F.lit(bound))
+    return _fold(_packed(base), deltas.drop("batch"))
+
+
+def read_current_state(spark: SparkSession, state_root: str) -> DataFrame:
+    return current_view(state_through(spark, state_root))
 
 
 def start_current_state_stream(
@@ -96,21 +138,24 @@ def start_current_state_stream(
     checkpoint_dir: str,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
+    compact_every: int = 10,
 ) -> StreamingQuery:
     """Start merging landed change files into the current-state table at ``state_root``.
 
-    Version 0 is the snapshot, written once. Batch ``b`` reads the newest committed version
-    below ``b + 1``, merges its changes (repeated deliveries collapse in the per-customer
-    ``max``) and commits version ``b + 1``.
+    Base version 0 is the snapshot, written once. Batch ``b`` writes its valid changes as
+    ``delta/batch=<b>`` (a replay rewrites the same folder); after every ``compact_every``
+    batches the base is rebuilt as ``base/v=<b + 1>``. Repeated deliveries collapse in the
+    per-customer ``max``, within a batch and across batches.
     """
-    if sinks.latest_version(spark, state_root) is None:
-        sinks.write_version(initial_state(snapshot), state_root, 0)
+    if sinks.latest_version(spark, _base_root(state_root)) is None:
+        sinks.write_version(initial_state(snapshot), _base_root(state_root), 0)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = batch_id + 1
-        base_version = sinks.latest_version(spark, state_root, before=target)
-        base = spark.read.parquet(sinks.version_path(state_root, base_version))
-        sinks.write_version(merge_batch(base, batch), state_root, target)
+        delta = _state_rows(batch)
+        delta.write.mode("overwrite").parquet(os.path.join(_delta_root(state_root), f"batch={batch_id}"))
+        if (batch_id + 1) % compact_every == 0:
+            folded = state_through(spark, state_root, batch_id, from_older_base=True)
+            sinks.write_version(folded, _base_root(state_root), batch_id + 1)
 
     writer = (
         read_changes_stream(spark, landing_dir, max_files_per_trigger)
