@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from churnlens import schema
 from churnlens.functions import text
+from churnlens.sources import tables
 
 CATEGORY_FEATURES = [c for c in schema.CATEGORICAL_COLUMNS if c != "Churn"] + ["SeniorCitizen"]
 NUMERIC_FEATURES = ["tenure", "MonthlyCharges", "TotalCharges"]
@@ -28,7 +29,7 @@ def features(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Model inputs: canonical categories as text (null as its own level) and numbers with
     missing-value indicators. Keeps ``customerID`` and the ``keep`` columns (categories canonical),
     and adds ``label`` when Churn is there."""
-    canon = text.normalize(df, [c for c in CATEGORY_FEATURES if c != "SeniorCitizen"])
+    canon = text.normalize(tables.spread(df), [c for c in CATEGORY_FEATURES if c != "SeniorCitizen"])
     cols = [F.col("customerID"), *[F.col(c) for c in keep]]
     for c in CATEGORY_FEATURES:
         cols.append(F.coalesce(F.col(c).cast("string"), F.lit("<null>")).alias(f"cat_{c}"))

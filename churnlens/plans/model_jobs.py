@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.ml import PipelineModel
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from churnlens.functions import text
 from churnlens.operators import model as churn_model
 from churnlens.operators import rates
-from churnlens.session import new_output_dir
+from churnlens.session import new_output_dir, shared_dir
 from churnlens.sources import sinks, tables
 
 
@@ -22,12 +23,34 @@ def train_and_save(spark: SparkSession, data_dir: str, model_path: str) -> Pipel
     return fitted
 
 
+def saved_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the model trained on ``data_dir``'s snapshot is kept in the shared folder.
+
+    The name follows the snapshot's files (their paths and sizes, read from file metadata),
+    so a changed snapshot gets a model of its own instead of a stale one.
+    """
+    snapshot = tables.subscribers(spark, data_dir)
+    files = sorted(snapshot.inputFiles())
+    digest = hashlib.sha256("\n".join([*files, str(sinks.input_bytes(spark, snapshot))]).encode()).hexdigest()
+    return os.path.join(shared_dir(spark), "churn_model", digest[:32])
+
+
+def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved model for ``data_dir``'s snapshot, trained and saved first if there is none."""
+    path = saved_model_path(spark, data_dir)
+    if sinks.exists(spark, os.path.join(path, "stages")):
+        try:
+            return PipelineModel.load(path)
+        except Exception:  # an interrupted save leaves an unreadable model: train again
+            pass
+    return train_and_save(spark, data_dir, path)
+
+
 def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier, save it, write every subscriber's churn score and return them."""
-    out = new_output_dir(spark, "churn_propensity_model")
-    fitted = train_and_save(spark, data_dir, os.path.join(out, "model"))
+    fitted = train_and_save(spark, data_dir, saved_model_path(spark, data_dir))
     scores = churn_model.score(fitted, tables.subscribers(spark, data_dir))
-    path = os.path.join(out, "scores")
+    path = os.path.join(new_output_dir(spark, "churn_propensity_model"), "scores")
     sinks.replace_table(scores, path)
     return spark.read.parquet(path)
 
@@ -45,13 +68,10 @@ def revenue_at_risk_of(scored: DataFrame) -> DataFrame:
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Expected monthly revenue at risk per contract type, from the saved churn model at
-    ``model_path``, or from a model trained now when none is given."""
+    """Expected monthly revenue at risk per contract type, scored with the model at
+    ``model_path``, or with the model saved for this snapshot (trained now if none is)."""
     subscribers = tables.subscribers(spark, data_dir)
-    if model_path is not None:
-        fitted = PipelineModel.load(model_path)
-    else:
-        fitted = churn_model.train(subscribers)
+    fitted = PipelineModel.load(model_path) if model_path is not None else load_or_train(spark, data_dir)
     domains = text.domains_from_table(tables.known_values(spark, data_dir))
     canon = text.normalize(subscribers, ["Contract", "Churn"], domains)
     scored = churn_model.score(fitted, canon, keep=["Contract", "Churn", "MonthlyCharges"])

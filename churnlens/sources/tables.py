@@ -37,3 +37,15 @@ def subscriber_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "known_values")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism before costly per-row work.
+
+    A table stored as a few large files reads into a few tasks; expensive row-wise parsing
+    or feature building would then run on a handful of cores. Such an input is re-split
+    round-robin. An input already read into enough tasks, as any large table is, is left
+    alone, so no shuffle is added at scale.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
