@@ -1,4 +1,4 @@
--- Reference statement of the addon uplift report.
+-- DuckDB statement of the addon uplift report, used to check it.
 WITH s AS (
   SELECT customerID, SeniorCitizen, tenure, MonthlyCharges, TotalCharges,
     CASE WHEN lower(strip_accents(gender)) = 'female' THEN 'Female' WHEN lower(strip_accents(gender)) = 'male' THEN 'Male' ELSE gender END AS gender,

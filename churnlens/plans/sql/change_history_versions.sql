@@ -1,4 +1,4 @@
--- Reference statement of the change history versions report.
+-- DuckDB statement of the change history versions report, used to check it.
 WITH d AS (SELECT DISTINCT * FROM subscriber_changes WHERE op IN ('upsert', 'delete')),
 ev AS (
   SELECT customerID, CAST(NULL AS BIGINT) AS change_id, 'upsert' AS op, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS valid_from, Contract, MonthlyCharges, Churn FROM subscribers

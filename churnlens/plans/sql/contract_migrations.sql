@@ -1,4 +1,4 @@
--- Reference statement of the contract migrations report.
+-- DuckDB statement of the contract migrations report, used to check it.
 WITH d AS (SELECT DISTINCT * FROM subscriber_changes WHERE op IN ('upsert', 'delete')),
 ev AS (
   SELECT customerID, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS t, CAST(NULL AS BIGINT) AS change_id, 'upsert' AS op, Churn, MonthlyCharges, CASE WHEN lower(strip_accents(Contract)) = 'month-to-month' THEN 'Month-to-month' WHEN lower(strip_accents(Contract)) = 'one year' THEN 'One year' WHEN lower(strip_accents(Contract)) = 'two year' THEN 'Two year' ELSE Contract END AS contract FROM subscribers

@@ -1,2 +1,2 @@
--- Reference statement of the dedupe change feed report.
+-- DuckDB statement of the dedupe change feed report, used to check it.
 SELECT DISTINCT * FROM subscriber_changes

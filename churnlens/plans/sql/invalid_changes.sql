@@ -1,4 +1,4 @@
--- Reference statement of the invalid changes report.
+-- DuckDB statement of the invalid changes report, used to check it.
 WITH d AS (SELECT DISTINCT * FROM subscriber_changes),
 r AS (
   SELECT change_id, customerID, op,

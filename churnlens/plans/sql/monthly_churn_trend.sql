@@ -1,4 +1,4 @@
--- Reference statement of the monthly churn trend report.
+-- DuckDB statement of the monthly churn trend report, used to check it.
 WITH d AS (SELECT DISTINCT * FROM subscriber_changes WHERE op IN ('upsert', 'delete')),
 m AS (SELECT unnest([TIMESTAMPTZ '2026-02-01 00:00:00+00', TIMESTAMPTZ '2026-03-01 00:00:00+00', TIMESTAMPTZ '2026-04-01 00:00:00+00', TIMESTAMPTZ '2026-05-01 00:00:00+00', TIMESTAMPTZ '2026-06-01 00:00:00+00', TIMESTAMPTZ '2026-07-01 00:00:00+00']) AS T),
 l AS (SELECT m.T, d.customerID, d.op, d.Churn FROM m JOIN d ON d.changed_at <= m.T

@@ -1,4 +1,4 @@
--- Reference statement of the normalize categories report.
+-- DuckDB statement of the normalize categories report, used to check it.
 SELECT customerID,
   COALESCE((SELECT k.value FROM known_values k WHERE k.column_name = 'gender' AND lower(strip_accents(k.value)) = lower(strip_accents(s.gender))), s.gender) AS gender,
   SeniorCitizen,

@@ -1,4 +1,4 @@
--- Reference statement of the tenure survival curve report.
+-- DuckDB statement of the tenure survival curve report, used to check it.
 WITH s AS (SELECT tenure, CAST(COALESCE((lower(strip_accents(Churn)) = 'yes'), false) AS INTEGER) AS churned FROM subscribers WHERE tenure IS NOT NULL),
 t AS (SELECT CAST(range AS INTEGER) AS tenure FROM range(0, (SELECT MAX(tenure) FROM s) + 1)),
 c AS (SELECT t.tenure, (SELECT COUNT(*) FROM s WHERE s.tenure >= t.tenure) AS at_risk,

@@ -12,7 +12,7 @@ from churnlens.plans import feed_reports, model_jobs, snapshot_reports
 from churnlens.session import new_output_dir
 from churnlens.sources import tables
 
-from reference_views import duck_for
+from duck_views import duck_for
 
 
 def rank_ok(sorted_values, v, q):
