@@ -14,8 +14,11 @@ applied change and its time, deletes included as tombstones, so a late change ol
 one already applied loses, and a late upsert cannot revive a deleted customer. Readers fold
 the deltas newer than the base on the fly with the same per-customer ``max``.
 
-``daily_churn_events`` keeps a de-duplicated log of changes partitioned by day, and per
-batch recounts only the days the batch touched.
+``daily_churn_events`` turns each change into two facts, "this change" and "this customer
+on this day", and lets Spark's state store drop every fact seen before (one stateful
+de-duplication, keyed and partitioned by the fact, so no row is ever dropped for lateness).
+Each batch therefore carries only first sightings; their per-day sums are added to the small
+daily table, which is kept as numbered versions so a replayed batch rewrites, not re-adds.
 """
 
 from __future__ import annotations
@@ -169,21 +172,55 @@ def start_current_state_stream(
 # ---------------------------------------------------------------- daily events
 
 
-def _daily_counts(log: DataFrame) -> DataFrame:
+DAILY_COLUMNS = ["changes", "upserts", "deletes", "cancellations", "customers"]
+DAILY_SCHEMA = "day date, changes bigint, upserts bigint, deletes bigint, cancellations bigint, customers bigint"
+_CHANGE_FACT = "change"
+_CUSTOMER_FACT = "customer_day"
+
+
+def first_sightings(changes: DataFrame) -> DataFrame:
+    """Two facts per change row, ``(kind, day, key)``, with op and cancellation flags.
+
+    A ``change`` fact is keyed by change_id, a ``customer_day`` fact by customerID and the day
+    of changed_at; dropping repeated facts leaves each change once (copies share changed_at)
+    and each customer once per day.
+    """
     from churnlens.functions import text
 
-    churned = text.matches("Churn", "Yes", schema.CATEGORY_DOMAINS["Churn"])
-    return log.groupBy("day").agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.count_if(F.col("op") == F.lit(cf.UPSERT)).alias("upserts"),
-        F.count_if(F.col("op") == F.lit(cf.DELETE)).alias("deletes"),
-        F.count_if((F.col("op") == F.lit(cf.UPSERT)) & F.coalesce(churned, F.lit(False))).alias(
-            "cancellations"
-        ),
-        F.count_distinct("customerID").alias("customers"),
+    day = F.to_date("changed_at")
+    cancel = (F.col("op") == F.lit(cf.UPSERT)) & F.coalesce(
+        text.matches("Churn", "Yes", schema.CATEGORY_DOMAINS["Churn"]), F.lit(False)
+    )
+    facts = F.array(
+        F.struct(F.lit(_CHANGE_FACT).alias("kind"), F.col("change_id").cast("string").alias("key")),
+        F.struct(F.lit(_CUSTOMER_FACT).alias("kind"), F.col("customerID").alias("key")),
+    )
+    exploded = changes.select(
+        day.alias("day"), F.col("op"), cancel.alias("is_cancel"), F.explode(facts).alias("fact")
+    )
+    return exploded.select("day", "op", "is_cancel", "fact.kind", "fact.key").dropDuplicates(
+        ["kind", "day", "key"]
+    )
+
+
+def daily_increment(facts: DataFrame) -> DataFrame:
+    """Per day, the counts that a set of first-seen facts adds."""
+    is_change = F.col("kind") == F.lit(_CHANGE_FACT)
+    return facts.groupBy("day").agg(
+        F.count_if(is_change).alias("changes"),
+        F.count_if(is_change & (F.col("op") == F.lit(cf.UPSERT))).alias("upserts"),
+        F.count_if(is_change & (F.col("op") == F.lit(cf.DELETE))).alias("deletes"),
+        F.count_if(is_change & F.col("is_cancel")).alias("cancellations"),
+        F.count_if(F.col("kind") == F.lit(_CUSTOMER_FACT)).alias("customers"),
     )
 
 
+def add_daily(base: DataFrame, increment: DataFrame) -> DataFrame:
+    """``base`` daily counts plus ``increment``, day by day."""
+    both = base.unionByName(increment.select("day", *DAILY_COLUMNS))
+    return both.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in DAILY_COLUMNS])
+
+
 def start_daily_events_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -194,42 +231,25 @@ def start_daily_events_stream(
 ) -> StreamingQuery:
     """Start keeping per-day change counts (by day of ``changed_at``) as files land.
 
-    ``out_dir/log`` holds each change once, partitioned by ``day`` and ``batch``; a batch
-    keeps only the change_ids not logged by an earlier batch (copies share ``changed_at``,
-    so only the touched days are compared). ``out_dir/daily`` is recounted for the touched
-    days and replaced partition by partition.
+    Batch ``b`` receives only facts never seen before (the de-duplication state lives in the
+    checkpoint), sums them per day and writes ``out_dir/daily/v=<b + 1>`` as the newest
+    version at or before ``b`` plus that increment. A replay of ``b`` recomputes the same
+    increment from the same base, so nothing is counted twice. The work of a batch follows
+    the batch, and the daily table holds one row per day.
     """
-    log_path = os.path.join(out_dir, "log")
-    daily_path = os.path.join(out_dir, "daily")
+    daily_root = os.path.join(out_dir, "daily")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = cf.dedupe(
-            batch.select("change_id", "customerID", "op", "changed_at", "Churn")
-        ).withColumn("day", F.to_date("changed_at"))
-        days = fresh.select("day").distinct()
-        logged = sinks.read_if_present(spark, log_path)
-        if logged is not None:
-            earlier = logged.where(F.col("batch") < F.lit(batch_id)).join(days, "day", "left_semi")
-            fresh = fresh.join(earlier.select("day", "change_id"), ["day", "change_id"], "left_anti")
-        (
-            fresh.withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch")
-            .parquet(log_path)
-        )
-        touched = spark.read.parquet(log_path).where(F.col("batch") <= F.lit(batch_id))
-        touched = touched.join(days, "day", "left_semi")
-        (
-            _daily_counts(touched)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(daily_path)
-        )
+        target = batch_id + 1
+        base_version = sinks.latest_version(spark, daily_root, before=target)
+        if base_version is None:
+            base = spark.createDataFrame([], DAILY_SCHEMA)
+        else:
+            base = spark.read.parquet(sinks.version_path(daily_root, base_version))
+        sinks.write_version(add_daily(base, daily_increment(batch)).coalesce(1), daily_root, target)
 
     writer = (
-        read_changes_stream(spark, landing_dir, max_files_per_trigger)
+        first_sightings(read_changes_stream(spark, landing_dir, max_files_per_trigger))
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -238,7 +258,10 @@ def start_daily_events_stream(
 
 
 def read_daily_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    daily = spark.read.parquet(os.path.join(out_dir, "daily"))
-    return daily.select(
-        F.col("day").cast("date").alias("day"), "changes", "upserts", "deletes", "cancellations", "customers"
-    )
+    """The newest committed daily table."""
+    daily_root = os.path.join(out_dir, "daily")
+    latest = sinks.latest_version(spark, daily_root)
+    if latest is None:
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    daily = spark.read.parquet(sinks.version_path(daily_root, latest))
+    return daily.select(F.col("day").cast("date").alias("day"), *DAILY_COLUMNS)
