@@ -122,11 +122,13 @@ def dedupe_change_feed_into(spark: SparkSession, changes: DataFrame, path: str)
     """Append the changes not yet in the de-duplicated feed at ``path``; return that table.
 
     The table is partitioned by the day of ``changed_at``; copies of a change share it, so
-    the check for already-written ids only reads the days the input touches.
+    the check for already-written ids only reads the days the input touches, listed from
+    the raw input's ``changed_at`` column without waiting for the de-duplication.
     """
     day = F.to_date("changed_at").alias("change_day")
     fresh = cf.dedupe(changes).select(*schema.CHANGE_COLUMNS, day)
-    sinks.append_new(spark, fresh, path, ["change_id"], partition_by=["change_day"])
+    days = changes.select(F.to_date("changed_at").alias("change_day"))
+    sinks.append_new(spark, fresh, path, ["change_id"], partition_by=["change_day"], partitions_from=days)
     return spark.read.parquet(path).select(*schema.CHANGE_COLUMNS)
 
 
