@@ -35,14 +35,20 @@ def build_session(master: str | None = None, app_name: str = "churnlens", **conf
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``. When the session names none (a single machine or a
-    test), a fresh folder is created and recorded in the session so later calls agree.
+    Read from ``spark.checkpoint.dir``. When a local session (a single machine or a test)
+    names none, a fresh folder is created and recorded in the session so later calls agree;
+    a cluster session without it is refused rather than given a machine-local folder.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(
         CHECKPOINT_CONF, None
     )
     if path:
         return path
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            f"set {CHECKPOINT_CONF} to a folder every executor can reach; "
+            "a machine-local folder would lose work when an executor is lost"
+        )
     key = id(spark.sparkContext)
     if key not in _LOCAL_DIRS:
         _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="churnlens-")
