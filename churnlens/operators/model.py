@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -57,8 +58,17 @@ def pipeline() -> Pipeline:
 
 
 def train(subscribers: DataFrame) -> PipelineModel:
-    """Fit the classifier on subscribers labelled by Churn."""
-    return pipeline().fit(features(subscribers))
+    """Fit the classifier on subscribers labelled by Churn.
+
+    The indexers and the regression each pass over the features, so they are kept (memory,
+    then disk) for the fit instead of being rebuilt from the table every pass; a lost block
+    is rebuilt from its lineage.
+    """
+    feats = features(subscribers).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline().fit(feats)
+    finally:
+        feats.unpersist()
 
 
 def score(model: PipelineModel, subscribers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
