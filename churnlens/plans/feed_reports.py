@@ -65,6 +65,37 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the change feed arrived, per week of arrival (Monday start, UTC).
+
+    ``deliveries`` counts rows, ``changes`` the distinct change_ids among them, ``repeats``
+    the extra copies (deliveries minus changes), ``late_deliveries`` the rows that arrived
+    more than one hour after the change happened, and ``max_delay_seconds`` the longest
+    delay in whole seconds. Rows are first combined per (week, change), a shuffle that one
+    busy customer cannot skew, then per week; both steps combine map-side.
+    """
+    delay = _delay_seconds(F.col("changed_at"), F.col("received_at"))
+    late = F.unix_micros("received_at") - F.unix_micros("changed_at") > F.lit(3600 * MICROS)
+    rows = _changes(spark, data_dir).select(
+        F.to_date(F.date_trunc("week", "received_at")).alias("week_start"),
+        "change_id",
+        delay.alias("delay_s"),
+        late.alias("is_late"),
+    )
+    per_change = rows.groupBy("week_start", "change_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if("is_late").alias("late"),
+        F.max("delay_s").alias("max_delay"),
+    )
+    return per_change.groupBy("week_start").agg(
+        F.sum("copies").cast("bigint").alias("deliveries"),
+        F.count(F.lit(1)).alias("changes"),
+        F.sum(F.col("copies") - F.lit(1)).cast("bigint").alias("repeats"),
+        F.sum("late").cast("bigint").alias("late_deliveries"),
+        F.max("max_delay").alias("max_delay_seconds"),
+    )
+
+
 def top_changed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most changes, to spot test accounts and runaway sources."""
     distinct = cf.dedupe(_changes(spark, data_dir).select("change_id", "customerID", "op", "changed_at"))
