@@ -601,6 +601,39 @@ def tenure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected remaining months and monthly revenue of every active customer, from the
+    tenure survival curve.
+
+    A customer active at tenure ``T`` stays to a later month ``t`` with probability
+    ``S(t) / S(T)``, so the expected further months within the observed horizon are the sum
+    of that ratio over ``t > T`` (a restricted mean: no months beyond the longest tenure).
+    ``lifetime_value`` is that times MonthlyCharges, rounded half away from zero to cents.
+    The curve has one row per tenure month, so joining it to the customers lets Spark
+    broadcast it on its measured size; nothing about the customers is gathered.
+    """
+    curve = tenure_survival_curve(spark, data_dir).select("tenure", "survival")
+    after = Window.orderBy(F.col("tenure").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    remaining = curve.select(
+        "tenure",
+        F.when(
+            F.col("survival") > 0,
+            F.coalesce(F.sum("survival").over(after), F.lit(0.0)) / F.col("survival"),
+        ).alias("expected_remaining_months"),
+    )
+    active = canonical_subscribers(spark, data_dir, "customerID", "tenure", "MonthlyCharges", "Churn").where(
+        F.col("tenure").isNotNull() & ~F.coalesce(churned(), F.lit(False))
+    )
+    value = F.round(F.col("MonthlyCharges").cast("double") * F.col("expected_remaining_months"), 2)
+    return active.join(remaining, "tenure", "left").select(
+        "customerID",
+        "tenure",
+        "MonthlyCharges",
+        "expected_remaining_months",
+        value.cast("decimal(38,2)").alias("lifetime_value"),
+    )
+
+
 # ---------------------------------------------------------------- named views
 
 VIEW_BUILDERS = {
