@@ -161,6 +161,16 @@ def churn_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def churn_by_senior_citizen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churned customers and churn percentage per SeniorCitizen value (1, 0, or
+    null for unknown), highest rate first, ties by value."""
+    df = canonical_subscribers(spark, data_dir, "SeniorCitizen", "Churn")
+    out = rates.rate_by(df, ["SeniorCitizen"], F.coalesce(churned(), F.lit(False)))
+    return out.select("SeniorCitizen", "customers", "customers_churn", "churn_rate").orderBy(
+        F.col("churn_rate").desc_nulls_last(), F.col("SeniorCitizen").asc_nulls_last()
+    )
+
+
 def addon_drilldown(df: DataFrame, addon: str, rate_name: str = "churn_rate") -> DataFrame:
     """Churn per value of an add-on among DSL and fiber customers (canonical ``df``)."""
     internet = F.col("InternetService").isin(INTERNET) & (
