@@ -283,7 +283,8 @@ MISSING_CHECK = [
 
 
 def flag_invalid_changes(snapshot_keys: DataFrame, changes: DataFrame) -> DataFrame:
-    """Changes that break the subscriber table's rules, with the first rule broken.
+    """Changes that break the subscriber table's rules, with the first rule broken, and
+    when each arrived (``received_at``).
 
     A delete is of an unknown customer when the key is neither in the snapshot nor in an
     upsert at or before it; the first upsert per customer comes from a map-side-combined
@@ -299,7 +300,7 @@ def flag_invalid_changes(snapshot_keys: DataFrame, changes: DataFrame) -> DataFr
     known = snapshot_keys.select("customerID").distinct().withColumn("in_snapshot", F.lit(True))
     deletes = (
         distinct.where(op == F.lit(cf.DELETE))
-        .select("change_id", "customerID", "op", "changed_at")
+        .select("change_id", "customerID", "op", "changed_at", "received_at")
         .join(known, "customerID", "left")
         .join(first_upsert, "customerID", "left")
     )
@@ -309,13 +310,13 @@ def flag_invalid_changes(snapshot_keys: DataFrame, changes: DataFrame) -> DataFr
             F.col("first_upsert").isNull()
             | (F.col("first_upsert") > F.struct("changed_at", "change_id"))
         )
-    ).select("change_id", "customerID", "op", F.lit("unknown_customer").alias("reason"))
+    ).select("change_id", "customerID", "op", F.lit("unknown_customer").alias("reason"), "received_at")
     reason = (
         F.when(~op.isin(cf.VALID_OPS) | op.isNull(), F.lit("bad_op"))
         .when(is_upsert & missing, F.lit("missing_value"))
         .when(is_upsert & (F.col("MonthlyCharges") < 0), F.lit("negative_charge"))
     )
-    row_rules = distinct.select("change_id", "customerID", "op", reason.alias("reason")).where(
+    row_rules = distinct.select("change_id", "customerID", "op", reason.alias("reason"), "received_at").where(
         F.col("reason").isNotNull()
     )
     return row_rules.unionByName(unknown)
@@ -325,10 +326,19 @@ def invalid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the change-feed rows that break the table's rules, with the reason."""
     flagged = flag_invalid_changes(tables.subscribers(spark, data_dir), _changes(spark, data_dir))
     path = os.path.join(new_output_dir(spark, "invalid_changes"), "quarantine")
-    sinks.replace_table(flagged, path)
+    sinks.replace_table(flagged.drop("received_at"), path)
     return spark.read.parquet(path)
 
 
+def weekly_invalid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid changes per week of arrival (Monday start, UTC) and first broken rule, to
+    watch rule breaks in the feed next to its delivery health."""
+    flagged = flag_invalid_changes(tables.subscribers(spark, data_dir), _changes(spark, data_dir))
+    return flagged.groupBy(
+        F.to_date(F.date_trunc("week", "received_at")).alias("week_start"), "reason"
+    ).agg(F.count(F.lit(1)).alias("invalid_changes"))
+
+
 # ---------------------------------------------------------------- history and trends
 
 TREND_INSTANTS = [f"2026-{m:02d}-01 00:00:00" for m in range(2, 8)]
