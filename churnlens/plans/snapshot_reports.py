@@ -171,6 +171,18 @@ def churn_by_senior_citizen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def churn_by_tenure_and_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churned customers and churn percentage per contract type and six-way
+    tenure band, to tell the tenure effect from the contract effect. Ordered by contract
+    label, then band order."""
+    df = canonical_subscribers(spark, data_dir, "Contract", "tenure", "Churn")
+    banded = df.select("Contract", bands.TENURE_BANDS.column("tenure").alias("tenure_band"), "Churn")
+    out = rates.rate_by(banded, ["Contract", "tenure_band"], F.coalesce(churned(), F.lit(False)))
+    return out.select("Contract", "tenure_band", "customers", "customers_churn", "churn_rate").orderBy(
+        "Contract", bands.TENURE_BANDS.order(F.col("tenure_band"))
+    )
+
+
 def addon_drilldown(df: DataFrame, addon: str, rate_name: str = "churn_rate") -> DataFrame:
     """Churn per value of an add-on among DSL and fiber customers (canonical ``df``)."""
     internet = F.col("InternetService").isin(INTERNET) & (
