@@ -183,6 +183,20 @@ def churn_by_tenure_and_contract(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def churn_by_price_and_internet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churned customers and churn percentage per internet service type and
+    four-way price band, to tell price sensitivity from the effect of the service itself.
+    Ordered by service label, then band order."""
+    df = canonical_subscribers(spark, data_dir, "InternetService", "MonthlyCharges", "Churn")
+    banded = df.select(
+        "InternetService", bands.PRICE_BANDS.column("MonthlyCharges").alias("price_band"), "Churn"
+    )
+    out = rates.rate_by(banded, ["InternetService", "price_band"], F.coalesce(churned(), F.lit(False)))
+    return out.select("InternetService", "price_band", "customers", "customers_churn", "churn_rate").orderBy(
+        "InternetService", bands.PRICE_BANDS.order(F.col("price_band"))
+    )
+
+
 def addon_drilldown(df: DataFrame, addon: str, rate_name: str = "churn_rate") -> DataFrame:
     """Churn per value of an add-on among DSL and fiber customers (canonical ``df``)."""
     internet = F.col("InternetService").isin(INTERNET) & (
