@@ -197,6 +197,18 @@ def churn_by_price_and_internet(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def churn_by_addon_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, churned customers and churn percentage by how many of the six add-on
+    services a customer holds (0 to 6), to see whether bundling retains. Ordered by count."""
+    addons = schema.ADDONS
+    held = sum(flags.yes_flag(c) for c in addons)
+    df = canonical_subscribers(spark, data_dir, *addons, "Churn").select(held.alias("addons"), "Churn")
+    out = rates.rate_by(df, ["addons"], F.coalesce(churned(), F.lit(False)))
+    return out.select(F.col("addons").cast("int").alias("addons"), "customers", "customers_churn", "churn_rate").orderBy(
+        "addons"
+    )
+
+
 def addon_drilldown(df: DataFrame, addon: str, rate_name: str = "churn_rate") -> DataFrame:
     """Churn per value of an add-on among DSL and fiber customers (canonical ``df``)."""
     internet = F.col("InternetService").isin(INTERNET) & (
