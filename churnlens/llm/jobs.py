@@ -80,17 +80,16 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
 
 
-def labelled_documents(spark: SparkSession, docs: DataFrame, data_dir: str, label: str) -> DataFrame:
-    """``doc_id, text, label`` of those of ``docs`` that carry the label."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
-    return docs.select("doc_id", "text").join(labels.where("label is not null"), "doc_id")
+def labels_of(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """``doc_id, label`` of all labelled documents, for one kind of label."""
+    return read_table(spark, data_dir, "labels").select("doc_id", F.col(label).alias("label"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score for every document, learned from two thirds of the labelled ones."""
     held_out = fold(F.col("doc_id"), 3) == 1
     docs = read_table(spark, data_dir, "documents")
-    model = quality.fit_quality(labelled_documents(spark, docs, data_dir, "quality").where(~held_out))
+    model = quality.fit_quality(docs, labels_of(spark, data_dir, "quality").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_of(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -114,7 +113,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labelled ones."""
     held_out = fold(F.col("doc_id"), 5) == 0
     docs = read_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity(labelled_documents(spark, docs, data_dir, "toxic").where(~held_out))
+    model = toxicity.fit_toxicity(docs, labels_of(spark, data_dir, "toxic").where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(F.col("text"), model).alias("found"))
     scored = found.select("doc_id", "held_out", "found.score", "found.terms")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "terms")

@@ -19,3 +19,14 @@ def bounded_sample(rows: DataFrame, id_column: str, max_rows: int = MAX_FIT_ROWS
     share = max_rows / max(max_rows, rows.count())
     place = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_column)), F.lit(1_000_000))
     return rows.where(place < int(share * 1_000_000))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """``doc_id, text, label`` of at most about ``max_rows`` of the ``docs`` that have a label.
+
+    ``labels`` has ``doc_id`` and an integer ``label``; null labels are left out. The sample is
+    drawn before the join, so it is small enough to be sent to every task.
+    """
+    picked = labels.where("label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
+    picked = bounded_sample(picked, "doc_id", max_rows)
+    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")

@@ -81,14 +81,14 @@ class LanguageModel:
         return self.languages[order[0]], 1 - best / max(second, 1e-9) if second else 0.0, 1 - best
 
 
-def fit_languages(labelled: DataFrame, max_rows: int = MAX_FIT_ROWS, size: int = PROFILE_SIZE) -> LanguageModel:
+def fit_languages(docs: DataFrame, max_rows: int = MAX_FIT_ROWS, size: int = PROFILE_SIZE) -> LanguageModel:
     """Profiles from ``doc_id, text, lang`` rows, at most about ``max_rows`` of them.
 
     Rows without a language or a text are left out. Without any rows no language is known.
     """
-    tables = WorkingTables(labelled.sparkSession, "language-sample")
-    rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    sample = tables.store(bounded_sample(rows, "doc_id", max_rows))
+    tables = WorkingTables(docs.sparkSession, "language-sample")
+    rows = docs.where("lang is not null").select("doc_id", "lang", "text")
+    sample = tables.store(bounded_sample(rows, "doc_id", max_rows).where("text is not null"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

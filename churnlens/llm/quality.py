@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.arrow_text import slices, texts_of
-from churnlens.llm.labelled import MAX_FIT_ROWS, bounded_sample
+from churnlens.llm.labelled import MAX_FIT_ROWS, labelled_sample
 from churnlens.llm.working_tables import WorkingTables
 
 # Words share this many vectors by hash, which bounds the model whatever the vocabulary.
@@ -159,15 +159,15 @@ class QualityModel:
     network: Network
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = MAX_FIT_ROWS) -> QualityModel:
-    """Fit on ``doc_id, text, label`` rows (label 1: good), at most about ``max_rows`` of them.
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> QualityModel:
+    """Fit on the ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, label``, 1: good) name.
 
+    At most about ``max_rows`` of them are used.
     Rows with a null label are left out and a null text counts as empty. Without rows of both
     labels every score is the share of ones, or a half without any rows.
     """
-    tables = WorkingTables(labelled.sparkSession, "quality-sample")
-    rows = labelled.where("label is not null").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    sample = tables.store(bounded_sample(rows, "doc_id", max_rows))
+    tables = WorkingTables(docs.sparkSession, "quality-sample")
+    sample = tables.store(labelled_sample(docs, labels, max_rows))
 
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = context_sums(t for batch in slices(batches, "text") for t in texts_of(batch, "text").to_pylist())

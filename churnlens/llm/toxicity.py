@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.arrow_text import slices, texts_of
-from churnlens.llm.labelled import MAX_FIT_ROWS, bounded_sample
+from churnlens.llm.labelled import MAX_FIT_ROWS, labelled_sample
 from churnlens.llm.working_tables import WorkingTables
 
 WORDS = re.compile(r"\w+|[\"“”„«»]")
@@ -192,15 +192,15 @@ def fit_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = MAX_FIT_ROWS) -> ToxicityModel:
-    """Fit on ``doc_id, text, label`` rows (label 1: toxic), at most about ``max_rows`` of them.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> ToxicityModel:
+    """Fit on the ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, label``, 1: toxic) name.
 
+    At most about ``max_rows`` of them are used.
     Rows with a null label are left out and a null text counts as empty. Without toxic rows the
     lexicon is empty and every score is the share of toxic rows.
     """
-    tables = WorkingTables(labelled.sparkSession, "toxicity-sample")
-    rows = labelled.where("label is not null").select("doc_id", "text", F.col("label").cast("int").alias("label"))
-    sample = tables.store(bounded_sample(rows, "doc_id", max_rows))
+    tables = WorkingTables(docs.sparkSession, "toxicity-sample")
+    sample = tables.store(labelled_sample(docs, labels, max_rows))
     uses = sample.select("label", "text").mapInArrow(_word_uses, "word string, near string, label int")
     uses = tables.store(uses.distinct())
     # A term needs several toxic texts, so the sample's bound is the lexicon's as well.

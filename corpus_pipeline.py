@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm import exact_dedup, language, packing, quality, simhash
 from churnlens.llm.executors import ship_library
-from churnlens.llm.jobs import labelled_documents, read_table, tokenizer_file
+from churnlens.llm.jobs import labels_of, read_table, tokenizer_file
 from churnlens.llm.labelled import fold
 from churnlens.llm.working_tables import WorkingTables
 
@@ -27,8 +27,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     measure it. Without any labels every document stays.
     """
     ship_library(spark)
-    labelled = labelled_documents(spark, docs, data_dir, "quality")
-    model = quality.fit_quality(labelled.where(fold(F.col("doc_id"), 3) != 1))
+    labels = labels_of(spark, data_dir, "quality").where(fold(F.col("doc_id"), 3) != 1)
+    model = quality.fit_quality(docs, labels)
     return docs.where(quality.quality_of(F.col("text"), model) >= 0.5)
 
 
