@@ -29,8 +29,10 @@ OPENING, CLOSING, EITHER = frozenset("“„«"), frozenset("”»"), '"'
 WINDOW = 30
 # Shorter terms must match exactly; longer ones may differ by one edit.
 LEAST_MISSPELT = 5
+# Words with fewer uses than this are never terms.
+LEAST_USES = 4
 # How much stronger than chance, in nats beyond the number of words tried, a term must be.
-EVIDENCE = 3.0
+EVIDENCE = 1.0
 
 
 class TermMatcher:
@@ -172,7 +174,8 @@ def _lexicon(uses: DataFrame) -> DataFrame:
     Uses with the same neighbours count once, so that copies of a text are no evidence.
     """
     per_word = uses.groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
-    total = uses.agg(F.avg("label").alias("base"), F.approx_count_distinct("word").alias("tried"))
+    per_word = per_word.where(F.col("n") >= LEAST_USES)
+    total = per_word.agg((F.sum("toxic") / F.sum("n")).alias("base"), F.count("*").alias("tried"))
     share = F.col("toxic") / F.col("n")
     other = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - F.col("base")))).otherwise(0.0)
     strength = F.col("n") * (share * F.log(share / F.col("base")) + other)
