@@ -25,6 +25,10 @@ from churnlens.llm.arrow_text import binary_array, gather_runs, slices, texts_of
 MEAN_CHUNK_BYTES = 4
 # Distinct chunks are handed to the tokenizer in runs of about this many bytes.
 RUN_BYTES = 10_000
+# The tokenizer is given this many texts or runs at a time.
+BATCH_TEXTS = 64
+# Texts are encoded in slices of this many bytes; chunks are shared within a slice.
+SLICE_BYTES = 8 << 20
 
 
 def _byte_sets() -> tuple[np.ndarray, np.ndarray]:
@@ -95,8 +99,11 @@ class ChunkEncoder:
         self.sizes = np.array([len(b) for b in token_bytes], np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.int32) for e in found]
+        found = []
+        for start in range(0, len(texts), BATCH_TEXTS):  # the tokenizer's own results are bulky
+            part = self.tokenizer.encode_batch_fast(texts[start : start + BATCH_TEXTS], add_special_tokens=False)
+            found += [np.array(e.ids, np.int32) for e in part]
+        return found
 
     def _distinct(self, chunks: pa.Array, joinable: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids of the chunks, and where each chunk's ids start and how many they are.
@@ -172,7 +179,7 @@ def encode_texts(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(tokenizer_path, mean_chunk_bytes)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids, ends = encoder(texts_of(batch, "text"))
             packed = binary_array(ids.astype("<u4"), 4 * ends)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "token_ids"])
@@ -194,7 +201,7 @@ def decode_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         pieces = id_bytes(Tokenizer.from_file(tokenizer_path))
         sizes = np.array([len(p) for p in pieces], np.int64)
         table, first = np.frombuffer(b"".join(pieces), np.uint8), np.cumsum(sizes) - sizes
-        for batch in slices(batches, "token_ids"):
+        for batch in slices(batches, "token_ids", SLICE_BYTES):
             data, offsets = utf8_bytes(pc.fill_null(batch.column("token_ids"), b""))
             ids = np.frombuffer(data.tobytes(), "<u4")
             ends = np.concatenate([[0], np.cumsum(sizes[ids])])[offsets // 4]
