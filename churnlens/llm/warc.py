@@ -2,12 +2,14 @@
 
 Headers are shuffled by payload digest to find, for every payload, the record that keeps it.
 That record is written as a response; the others become revisit records that refer to it.
-Archives are plain WARC 1.1 files written and read by Spark, so they may lie in any store
+Archives are WARC 1.1 files written and read by Spark, so they may lie in any store
 that Spark reaches.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from churnlens.llm.arrow_text import SLICE_BYTES
 from churnlens.llm.working_tables import WorkingTables
 
 END = "\r\n\r\n"
+GZIP_MARK = b"\x1f\x8b"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8" + END
 RECORD_SCHEMA = (
@@ -47,6 +50,7 @@ def write_archives(
     url_column: str = "url",
     payload_column: str = "html",
     least_revisit_bytes: int = 0,
+    compression: str = "gzip",
 ) -> None:
     """Write one WARC record per row of ``pages`` into the new folder ``path``.
 
@@ -54,6 +58,9 @@ def write_archives(
     smallest id are written as responses and the others as revisits. A null payload is an empty
     one. Rows with a null id are revisits of a row with one, and responses where there is none.
     A null address is left out of the headers. An empty table gives an archive without records.
+
+    Archives are compressed as whole files. Choose the ``compression`` "none" for tools that
+    look up single records by their place in the file.
     """
     html = F.encode(F.coalesce(F.col(payload_column), F.lit("")), "utf-8")
     rows = pages.select(
@@ -92,18 +99,21 @@ def write_archives(
     )
     # Rebalancing sizes archives by their real bytes, so one fits a reading task's memory.
     records = rows.select(F.concat(head, body).alias("record")).hint("rebalance")
-    records.write.option("lineSep", END).text(path)
+    records.write.option("lineSep", END).text(path, compression=compression)
 
 
 def parse_records(archive: bytes) -> Iterator[tuple]:
-    """The records of one archive, in the order of :data:`RECORD_SCHEMA`."""
-    at = 0
-    while at < len(archive):
-        stop = archive.index(b"\r\n\r\n", at)
-        lines = archive[at:stop].decode().split("\r\n")[1:]
-        head = dict(line.split(": ", 1) for line in lines)
-        at = stop + 4 + int(head["Content-Length"])
-        payload = archive[archive.index(b"\r\n\r\n", stop + 4) + 4 : at]
+    """The records of one archive, compressed or not, in the order of :data:`RECORD_SCHEMA`."""
+    stream = io.BytesIO(archive)
+    if archive[:2] == GZIP_MARK:  # unpacked record by record
+        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+    while stream.readline():
+        head = {}
+        while line := stream.readline().decode().rstrip("\r\n"):
+            name, _, value = line.partition(": ")
+            head[name] = value
+        block = stream.read(int(head["Content-Length"]))
+        stream.read(len(END))
         yield (
             head["WARC-Record-ID"],
             head["WARC-Type"],
@@ -111,9 +121,8 @@ def parse_records(archive: bytes) -> Iterator[tuple]:
             head.get("WARC-Target-URI"),
             head.get("WARC-Refers-To"),
             head["WARC-Payload-Digest"].removeprefix("sha1:"),
-            payload,
+            block.partition(END.encode())[2],
         )
-        at += 4
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
