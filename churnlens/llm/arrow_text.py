@@ -28,6 +28,8 @@ def slices(
             stop = max(start + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # The worker may wait for its next task a long time: give back what this one needed.
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch, column: str) -> pa.StringArray:

@@ -23,6 +23,8 @@ from churnlens.llm.labelled import MAX_FIT_ROWS, bounded_sample
 from churnlens.llm.working_tables import WorkingTables
 
 PROFILE_SIZE = 400
+# N-grams are counted over this many bytes of text at a time; their codes take 24 times that.
+COUNTED_BYTES = 1 << 20
 UNKNOWN = "und"
 # A character takes 21 bits; these marks, above all characters, stand before shorter n-grams.
 CHARACTER_BITS = 21
@@ -91,7 +93,7 @@ def fit_languages(docs: DataFrame, max_rows: int = MAX_FIT_ROWS, size: int = PRO
     sample = tables.store(bounded_sample(rows, "doc_id", max_rows).where("text is not null"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", COUNTED_BYTES):
             found = defaultdict(list)
             for lang, text in zip(batch.column("lang").to_pylist(), texts_of(batch, "text").to_pylist()):
                 found[lang].append(ngrams(text))

@@ -33,6 +33,8 @@ PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, token_ids binary"
 )
+# The tokenizer is given this many texts, or runs of words, at a time.
+BATCH_TEXTS = 64
 # Sequence ids of one task start at its partition number times this.
 SEQUENCES_PER_TASK = 1 << 40
 
@@ -166,8 +168,11 @@ class WordEncoder:
             self.ends_word[i] = token.endswith("</w>")
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.int32) for e in found]
+        found = []
+        for start in range(0, len(texts), BATCH_TEXTS):  # the tokenizer's own results are bulky
+            part = self.tokenizer.encode_batch_fast(texts[start : start + BATCH_TEXTS], add_special_tokens=False)
+            found += [np.array(e.ids, np.int32) for e in part]
+        return found
 
     def _distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the distinct words, and how many belong to each word."""

@@ -29,6 +29,8 @@ INDEX_ENTRIES = 4
 WINDOW = 2
 # The first slots stand for a word in capitals and for a word that repeats the one before it.
 CAPITALS, REPEAT, FIRST_WORD = 0, 1, 2
+# The words met are remembered up to this number, then afresh.
+REMEMBERED_WORDS = 200_000
 WORDS = re.compile(r"\w+|[^\w\s]+")
 # Words are turned into vectors at most this many at a time.
 BLOCK = 1 << 16
@@ -38,7 +40,7 @@ class Slots(dict):
     """Remembers the slot of each word met, up to a bound."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
         if len(word) > 1 and word.isupper():
             slot = CAPITALS

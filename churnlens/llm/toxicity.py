@@ -23,6 +23,8 @@ from churnlens.llm.arrow_text import slices, texts_of
 from churnlens.llm.labelled import MAX_FIT_ROWS, labelled_sample
 from churnlens.llm.working_tables import WorkingTables
 
+# The words met are remembered up to this number, then afresh.
+REMEMBERED_WORDS = 200_000
 WORDS = re.compile(r"\w+|[\"“”„«»]")
 OPENING, CLOSING, EITHER = frozenset("“„«"), frozenset("”»"), '"'
 # A quotation is looked for at most this many words to either side of a term.
@@ -114,7 +116,7 @@ class HitFinder(dict):
         self.model, self.matcher, self.hits = model, TermMatcher(model.terms), [None, None]
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
             self.hits = [None, None]
         low = word.lower()
