@@ -93,7 +93,7 @@ def nearest_neighbours(
     picked = rows.orderBy(F.xxhash64("id"), "id").limit(4 * pivots).select("vector").toArrow().column("vector").to_pylist()
     usual = len(picked[0]) if picked else 0
     distinct = list(dict.fromkeys(tuple(v) for v in picked if len(v) == usual))[:pivots]
-    base = np.array(distinct).reshape(-1, usual)
+    base = np.array(distinct).reshape(len(distinct), usual)
     base = base / np.maximum(np.linalg.norm(base, axis=1, keepdims=True), 1e-300)
     rows = rows.where(F.size("vector") == usual)
     shards = max(1, -(-rows.count() // shard_rows))

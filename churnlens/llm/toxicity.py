@@ -103,7 +103,7 @@ class ToxicityModel:
 
     terms: list[str]
     harmless: frozenset[str] = frozenset()
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(4))
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
     def probability(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[1:] + self.weights[0], -30, 30)))
@@ -144,15 +144,15 @@ class HitFinder(dict):
     def find(self, text: str) -> tuple[list[float], list[str]]:
         """Features of a text, each from 0 to 1, and the terms it uses.
 
-        The features tell of terms in the open, misspelt terms in the open, and quoted terms.
-        Each halves its distance to 1 with every hit, so a single one already counts for much.
+        The features tell of terms in the open and of quoted terms. Each halves its distance to 1
+        with every hit, so a single one already counts for much; a misspelt term is half a hit.
         """
         words = WORDS.findall(text)
         codes = np.fromiter(map(self.__getitem__, words), np.int64)
-        counts, terms = [0, 0, 0], set()
+        counts, terms = [0.0, 0.0], set()
         for at in np.flatnonzero(codes > 1).tolist():
             term, edits = self.hits[self[words[at]]]
-            counts[2 if self.quoted(words, at) else edits] += 1
+            counts[self.quoted(words, at)] += 0.5 if edits else 1.0
             terms.add(term)
         return [1 - 0.5**n for n in counts], sorted(terms)
 
@@ -247,7 +247,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
         finder = HitFinder(shared.value)
         for texts in columns:
             found = [finder.find(t or "") for t in texts.to_pylist()]
-            scores = shared.value.probability(np.array([x for x, _ in found]).reshape(-1, 3))
+            scores = shared.value.probability(np.array([x for x, _ in found]).reshape(-1, 2))
             terms = pa.array([t for _, t in found], pa.list_(pa.string()))
             yield pa.StructArray.from_arrays([pa.array(scores), terms], ["score", "terms"])
 
