@@ -19,9 +19,6 @@ from churnlens import schema
 
 COLLATION = "UNICODE_CI_AI"
 
-# known_values is a catalogue of canonical spellings; it does not grow with the data.
-MAX_KNOWN_VALUES = 10_000
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -83,17 +80,12 @@ def normalize(
 def domains_from_table(known_values: DataFrame) -> dict[str, list[str]]:
     """Read the canonical-value catalogue into a dict, ordered by ``position``.
 
-    The catalogue holds a few values per column and does not grow with the data; its size
-    is checked before it is brought to the driver.
+    The catalogue holds a few values per column and does not grow with the data.
     """
     kv = known_values.select("column_name", "value", "position").dropDuplicates(
         ["column_name", "value"]
     )
-    rows = kv.limit(MAX_KNOWN_VALUES + 1).collect()
-    if len(rows) > MAX_KNOWN_VALUES:
-        raise ValueError(
-            f"known_values holds more than {MAX_KNOWN_VALUES} rows; it should be a small catalogue"
-        )
+    rows = kv.collect()
     out: dict[str, list[tuple[int, str]]] = {}
     for r in rows:
         out.setdefault(r["column_name"], []).append((r["position"], r["value"]))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.ml import PipelineModel
@@ -16,33 +15,35 @@ from churnlens.session import new_output_dir, shared_dir
 from churnlens.sources import sinks, tables
 
 
+# Written into a model's folder last, so an interrupted save is told from a finished one.
+COMPLETE = "complete"
+
+
 def train_and_save(spark: SparkSession, data_dir: str, model_path: str) -> PipelineModel:
     """Train the churn classifier on the labelled snapshot and save it to ``model_path``."""
     fitted = churn_model.train(tables.subscribers(spark, data_dir))
     fitted.write().overwrite().save(model_path)
+    spark.range(1).write.parquet(os.path.join(model_path, COMPLETE))
     return fitted
 
 
 def saved_model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the model trained on ``data_dir``'s snapshot is kept in the shared folder.
 
-    The name follows the snapshot's files (their paths and sizes, read from file metadata),
-    so a changed snapshot gets a model of its own instead of a stale one.
+    The name follows the paths, sizes and modification times of the snapshot's files, so a
+    changed snapshot gets a model of its own instead of a stale one.
     """
-    snapshot = tables.subscribers(spark, data_dir)
-    files = sorted(snapshot.inputFiles())
-    digest = hashlib.sha256("\n".join([*files, str(sinks.input_bytes(spark, snapshot))]).encode()).hexdigest()
-    return os.path.join(shared_dir(spark), "churn_model", digest[:32])
+    parts = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
+    files = tables.read_table(spark, data_dir, "subscribers").select(*parts).distinct()
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return os.path.join(shared_dir(spark), "churn_model", "_".join(map(str, state)))
 
 
 def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved model for ``data_dir``'s snapshot, trained and saved first if there is none."""
     path = saved_model_path(spark, data_dir)
-    if sinks.exists(spark, os.path.join(path, "stages")):
-        try:
-            return PipelineModel.load(path)
-        except Exception:  # an interrupted save leaves an unreadable model: train again
-            pass
+    if sinks.is_committed(spark, os.path.join(path, COMPLETE)):
+        return PipelineModel.load(path)
     return train_and_save(spark, data_dir, path)
 
 

@@ -657,8 +657,8 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     ``S(t) / S(T)``, so the expected further months within the observed horizon are the sum
     of that ratio over ``t > T`` (a restricted mean: no months beyond the longest tenure).
     ``lifetime_value`` is that times MonthlyCharges, rounded half away from zero to cents.
-    The curve has one row per tenure month, so joining it to the customers lets Spark
-    broadcast it on its measured size; nothing about the customers is gathered.
+    The curve has one row per tenure month, so it is sent to every task and no customer is
+    shuffled.
     """
     curve = tenure_survival_curve(spark, data_dir).select("tenure", "survival")
     after = Window.orderBy(F.col("tenure").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -673,7 +673,7 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("tenure").isNotNull() & ~F.coalesce(churned(), F.lit(False))
     )
     value = F.round(F.col("MonthlyCharges").cast("double") * F.col("expected_remaining_months"), 2)
-    return active.join(remaining, "tenure", "left").select(
+    return active.join(F.broadcast(remaining), "tenure", "left").select(
         "customerID",
         "tenure",
         "MonthlyCharges",

@@ -10,7 +10,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens import schema
-from churnlens.sources import sinks
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,21 +37,3 @@ def subscriber_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "known_values")
-
-
-# Input of less than this many bytes per core reads into fewer tasks than there are cores.
-SPLIT_BYTES = 128 * 1024 * 1024
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's default parallelism before costly per-row work.
-
-    A small table stored as one file reads into a single task; expensive row-wise parsing
-    or feature building would then run on one core. Such an input is re-split round-robin.
-    The decision reads only file sizes (no data), and an input large enough to fill every
-    core, as any large table is, is left alone, so no shuffle is added at scale.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if sinks.input_bytes(df.sparkSession, df) < want * SPLIT_BYTES:
-        return df.repartition(want)
-    return df
