@@ -49,6 +49,9 @@ TENURE_BANDS = Bands(
     inclusive=True,
 )
 
+# Bands of the amount billed so far (value < cut).
+TOTAL_BANDS = Bands((500, 1500, 4000), ("<500", "500–1499", "1500–3999", "4000+"), inclusive=False)
+
 # Price tiers of the tier views and of the tier uplift report (value <= cut).
 PRICE_TIERS = Bands((40, 80), ("low_price", "medium_price", "high_price"), inclusive=True)
 PRICE_TIER_NAMES = ("Low Price", "Medium Price", "High Price")

@@ -1,9 +1,9 @@
 """Change-feed operators: de-duplication, current state, versions and neighbours.
 
 The feed is skewed: a test account or a runaway source can own a large share of the rows.
-Nothing here partitions the raw feed by customer alone. Per-customer reductions are hash
-aggregates (``max`` of a struct ordered by ``(changed_at, change_id)``), which combine rows
-inside each task before the shuffle, so a hot customer costs one partial row per task.
+Nothing here partitions the raw feed by customer alone. Per-customer reductions are a ``max``
+of a struct ordered by ``(changed_at, change_id)``. Spark sorts each task's rows by customer
+and combines them before the shuffle, so a hot customer costs one partial row per task.
 Neighbour lookups (previous or next event of a customer) split each customer's events into
 time buckets first; see :func:`with_neighbour`.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens import schema
+from churnlens.functions import utc
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -34,7 +35,7 @@ def dedupe(changes: DataFrame) -> DataFrame:
 
 
 def snapshot_time() -> Column:
-    return F.to_timestamp(F.lit(schema.SNAPSHOT_TIME))
+    return utc.instant(schema.SNAPSHOT_TIME)
 
 
 def _record(df: DataFrame, columns: Sequence[str]) -> Column:
@@ -105,6 +106,19 @@ def current_state(
     )
 
 
+def states_of(
+    snapshot: DataFrame, changes: DataFrame, instants: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Each customer's deciding version at every instant: ``customerID`` and ``s0``, ``s1`` …
+
+    One aggregate computes every instant at once (a conditional ``max`` per instant). A state is
+    null before the customer's first version; after a delete its ``op`` says so.
+    """
+    versions = as_versions(snapshot, changes, columns)
+    aggs = [latest_struct(upto=utc.instant(t)).alias(f"s{i}") for i, t in enumerate(instants)]
+    return versions.groupBy("customerID").agg(*aggs)
+
+
 def state_at_instants(
     snapshot: DataFrame,
     changes: DataFrame,
@@ -113,26 +127,10 @@ def state_at_instants(
 ) -> DataFrame:
     """Customers present at each instant, with ``columns`` of their record then.
 
-    One aggregate computes every instant at once (a conditional ``max`` per instant), then
-    the per-instant results are stacked. Columns: ``instant`` (timestamp), ``customerID``
-    and ``columns``.
+    Columns: ``instant`` (timestamp), ``customerID`` and ``columns``.
     """
-    versions = as_versions(snapshot, changes, columns)
-    aggs = [
-        latest_struct(upto=F.to_timestamp(F.lit(t))).alias(f"s{i}") for i, t in enumerate(instants)
-    ]
-    per_customer = versions.groupBy("customerID").agg(*aggs)
-    stacked = per_customer.select(
-        "customerID",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.to_timestamp(F.lit(t)).alias("instant"), F.col(f"s{i}").alias("last"))
-                    for i, t in enumerate(instants)
-                ]
-            )
-        ),
-    )
+    states = [F.struct(utc.instant(t).alias("instant"), F.col(f"s{i}").alias("last")) for i, t in enumerate(instants)]
+    stacked = states_of(snapshot, changes, instants, columns).select("customerID", F.inline(F.array(*states)))
     return stacked.where(F.col("last.op") == F.lit(UPSERT)).select(
         "instant", "customerID", *[F.col(f"last.rec.{c}").alias(c) for c in columns]
     )
@@ -142,36 +140,39 @@ def with_neighbour(
     events: DataFrame,
     key: str,
     order: Sequence[str],
-    payload: Sequence[str],
     bucket: Column,
     direction: str = "previous",
     name: str = "nb",
 ) -> DataFrame:
-    """Add ``name``: a struct of ``order`` and ``payload`` columns of the previous (or next)
-    event of the same ``key`` in ``order``, null for the first (or last) event.
+    """Each distinct event with ``name``: the previous (or next) event of the same ``key`` in
+    ``order`` as a struct of all its columns, null for the first (or last) event.
+
+    Events that agree in ``key`` and ``order`` are copies of one event and count once. Events
+    without a key or a bucket have no place in an order and are left out.
 
     A plain window partitioned by ``key`` would send all of a hot key's events to one task.
     Instead events are windowed within ``(key, bucket)`` where ``bucket`` is a coarse,
     order-preserving time slice (for example the hour of the event). The first event of a
     bucket takes the last event of the key's preceding non-empty bucket, found from a
-    one-row-per-bucket summary, so the per-key window only ever sees one row per bucket.
+    one-row-per-bucket summary, so the per-key window only ever sees one row per bucket. One
+    shuffle on ``(key, bucket)`` serves the removal of copies, the window and the summary; all
+    columns travel in the struct so that both uses of the shuffle need the same ones.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
-    cols = [*order, *payload]
-    item = F.struct(*[F.col(c) for c in cols])
-    ev = events.withColumn("_bucket", bucket)
-    order_cols = [F.col(c) for c in order]
-    w_in = Window.partitionBy(key, "_bucket").orderBy(*order_cols)
+    item = F.struct(*order, *[c for c in events.columns if c not in (*order, key)])
+    ev = events.withColumn("_bucket", bucket).where(F.col(key).isNotNull() & F.col("_bucket").isNotNull())
+    ev = ev.repartition(key, "_bucket")
+    ev = ev.dropDuplicates([key, "_bucket", *order])
+    w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
     shift = F.lag if direction == "previous" else F.lead
-    ev = ev.withColumn("_in", shift(item, 1).over(w_in))
 
     edge = F.max(item) if direction == "previous" else F.min(item)
     summary = ev.groupBy(key, "_bucket").agg(edge.alias("_edge"))
     w_b = Window.partitionBy(key).orderBy("_bucket")
     summary = summary.select(key, "_bucket", shift("_edge", 1).over(w_b).alias("_across"))
 
-    joined = ev.join(summary, [key, "_bucket"], "left")
+    joined = ev.withColumn("_in", shift(item, 1).over(w_in)).join(summary, [key, "_bucket"], "left")
     return joined.withColumn(name, F.coalesce("_in", "_across")).drop("_in", "_across", "_bucket")
 
 

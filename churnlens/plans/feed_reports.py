@@ -9,17 +9,19 @@ Jobs that keep a table write it under the session's shared folder and return it
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens import schema
-from churnlens.functions import exact, text
+from churnlens.functions import exact, text, utc
 from churnlens.operators import changefeed as cf
 from churnlens.operators import rates
 from churnlens.plans import snapshot_reports as snap
-from churnlens.session import new_output_dir
+from churnlens.session import new_output_dir, table_dir
 from churnlens.sources import sinks, tables
+from churnlens.streaming import change_streams
 
 MICROS = 1_000_000
 
@@ -77,7 +79,7 @@ def weekly_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = _delay_seconds(F.col("changed_at"), F.col("received_at"))
     late = F.unix_micros("received_at") - F.unix_micros("changed_at") > F.lit(3600 * MICROS)
     rows = _changes(spark, data_dir).select(
-        F.to_date(F.date_trunc("week", "received_at")).alias("week_start"),
+        utc.week("received_at").alias("week_start"),
         "change_id",
         delay.alias("delay_s"),
         late.alias("is_late"),
@@ -116,7 +118,7 @@ def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFr
     a busy day is summarised without gathering its rows.
     """
     df = _changes(spark, data_dir).select(
-        F.to_date("received_at").alias("day"),
+        utc.day("received_at").alias("day"),
         _delay_seconds(F.col("changed_at"), F.col("received_at")).alias("delay_s"),
     )
     q = F.percentile_approx("delay_s", [0.5, 0.9, 0.99], 10000)
@@ -139,7 +141,7 @@ def approx_distinct_changed_customers(spark: SparkSession, data_dir: str) -> Dat
     and week, so neither aggregate carries a sketch per change.
     """
     df = _changes(spark, data_dir).select(
-        F.to_date(F.date_trunc("week", "changed_at")).alias("week_start"), "change_id", "customerID"
+        utc.week("changed_at").alias("week_start"), "change_id", "customerID"
     )
     # Copies of a change are equal, so the customer is part of the change's key.
     one_per_change = df.dropDuplicates(["week_start", "change_id", "customerID"])
@@ -156,16 +158,17 @@ def dedupe_change_feed_into(spark: SparkSession, changes: DataFrame, path: str)
     the check for already-written ids only reads the days the input touches, listed from
     the raw input's ``changed_at`` column without waiting for the de-duplication.
     """
-    day = F.to_date("changed_at").alias("change_day")
+    day = utc.day("changed_at").alias("change_day")
     fresh = cf.dedupe(changes).select(*schema.CHANGE_COLUMNS, day)
-    days = changes.select(F.to_date("changed_at").alias("change_day"))
+    days = changes.select(utc.day("changed_at").alias("change_day"))
     sinks.append_new(spark, fresh, path, ["change_id"], partition_by=["change_day"], partitions_from=days)
-    return spark.read.parquet(path).select(*schema.CHANGE_COLUMNS)
+    return spark.read.schema(schema.CHANGE_SCHEMA).parquet(path).select(*schema.CHANGE_COLUMNS)
 
 
 def dedupe_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the feed with repeated deliveries removed, one row per change."""
-    out = os.path.join(new_output_dir(spark, "dedupe_change_feed"), "changes")
+    """Keep a copy of the feed with repeated deliveries removed, one row per change. A run adds
+    the changes that no earlier one has written."""
+    out = table_dir(spark, "dedupe_change_feed", data_dir)
     return dedupe_change_feed_into(spark, _changes(spark, data_dir), out)
 
 
@@ -186,24 +189,50 @@ def cf_meta() -> list[str]:
     return ["change_id", "customerID", "op", "changed_at", "received_at"]
 
 
-def merge_into_table(spark: SparkSession, table_root: str, changes: DataFrame) -> DataFrame:
-    """Apply ``changes`` to the latest committed version of the table at ``table_root`` and
-    commit the result as the next version; return it. Rerunning with the same feed gives an
-    equal table, because the newest change per customer decides either way."""
-    latest = sinks.latest_version(spark, table_root)
-    if latest is None:
-        raise ValueError(f"no committed version under {table_root}")
-    base = spark.read.parquet(sinks.version_path(table_root, latest))
-    merged = cf.current_state(base.select(*schema.SUBSCRIBER_COLUMNS), changes)
-    path = sinks.write_version(merged, table_root, latest + 1)
-    return spark.read.parquet(path)
+def _feed_end(changes: DataFrame) -> tuple[int, int]:
+    """The last arrival time of ``changes`` in microseconds, and how many rows arrived then."""
+    last = changes.agg(F.unix_micros(F.max("received_at"))).first()[0]
+    return last or 0, changes.where(F.col("received_at") == F.timestamp_micros(F.lit(last))).count()
+
+
+def merge_arrivals(
+    spark: SparkSession, root: str, changes: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
+) -> DataFrame:
+    """Bring the table at ``root`` up to date with a feed that has grown; return it.
+
+    ``merge`` gets the stored table (None at first) and the changes that arrived since it was
+    written, and returns the new table, stored as the next version. Every row carries the end of
+    the feed it was made from, so a run without new arrivals writes nothing. Changes that
+    arrived in the very last microsecond are merged again, which must not matter to ``merge``.
+    """
+    latest = sinks.latest_version(spark, root)
+    stored = None if latest is None else spark.read.parquet(sinks.version_path(root, latest))
+    seen = None if stored is None else stored.select("feed_end", "feed_end_rows").first()
+    if seen is not None:
+        changes = changes.where(F.col("received_at") >= F.timestamp_micros(F.lit(seen[0])))
+    end = _feed_end(changes)
+    if seen is not None and end == tuple(seen):
+        return stored
+    marks = {"feed_end": F.lit(end[0]).cast("bigint"), "feed_end_rows": F.lit(end[1]).cast("bigint")}
+    merged = merge(stored if seen is not None else None, changes).withColumns(marks)
+    return spark.read.schema(merged.schema).parquet(sinks.write_version(merged, root, sinks.next_version(spark, root)))
+
+
+def _snapshot_table_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where ``job`` keeps the table that starts from the present snapshot of ``data_dir``."""
+    return os.path.join(table_dir(spark, job, data_dir), tables.snapshot_state(spark, data_dir))
 
 
 def merge_subscriber_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the snapshot, merge the whole feed into it and return the current-state table."""
-    root = os.path.join(new_output_dir(spark, "current_state"), "subscribers_current")
-    sinks.write_version(tables.subscribers(spark, data_dir), root, 0)
-    return merge_into_table(spark, root, _changes(spark, data_dir))
+    """Keep the current-state table: the stored snapshot with all changes merged into it. A run
+    merges the changes that arrived since the last one."""
+
+    def merge(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
+        start = stored if stored is not None else change_streams.initial_state(tables.subscribers(spark, data_dir))
+        return change_streams.merge_batch(start, arrived)
+
+    root = _snapshot_table_dir(spark, "current_state", data_dir)
+    return change_streams.current_view(merge_arrivals(spark, root, _changes(spark, data_dir), merge))
 
 
 def current_churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,39 +316,32 @@ def flag_invalid_changes(snapshot_keys: DataFrame, changes: DataFrame) -> DataFr
     when each arrived (``received_at``).
 
     A delete is of an unknown customer when the key is neither in the snapshot nor in an
-    upsert at or before it; the first upsert per customer comes from a map-side-combined
-    ``min``, so a busy customer does not concentrate rows.
+    upsert at or before it. Repeated deliveries are removed last, among the few bad rows: they
+    do not alter the first upsert per customer, a map-side-combined ``min``.
     """
-    distinct = cf.dedupe(changes)
     op = F.col("op")
     is_upsert = op == F.lit(cf.UPSERT)
     missing = F.greatest(*[F.col(c).isNull() for c in MISSING_CHECK])
-    first_upsert = distinct.where(is_upsert).groupBy("customerID").agg(
-        F.min(F.struct("changed_at", "change_id")).alias("first_upsert")
-    )
-    known = snapshot_keys.select("customerID").distinct().withColumn("in_snapshot", F.lit(True))
-    deletes = (
-        distinct.where(op == F.lit(cf.DELETE))
-        .select("change_id", "customerID", "op", "changed_at", "received_at")
-        .join(known, "customerID", "left")
-        .join(first_upsert, "customerID", "left")
-    )
-    unknown = deletes.where(
-        F.col("in_snapshot").isNull()
-        & (
-            F.col("first_upsert").isNull()
-            | (F.col("first_upsert") > F.struct("changed_at", "change_id"))
-        )
-    ).select("change_id", "customerID", "op", F.lit("unknown_customer").alias("reason"), "received_at")
     reason = (
         F.when(~op.isin(cf.VALID_OPS) | op.isNull(), F.lit("bad_op"))
         .when(is_upsert & missing, F.lit("missing_value"))
         .when(is_upsert & (F.col("MonthlyCharges") < 0), F.lit("negative_charge"))
     )
-    row_rules = distinct.select("change_id", "customerID", "op", reason.alias("reason"), "received_at").where(
+    row_rules = changes.select("change_id", "customerID", "op", reason.alias("reason"), "received_at").where(
         F.col("reason").isNotNull()
     )
-    return row_rules.unionByName(unknown)
+    first_upsert = changes.where(is_upsert).groupBy("customerID").agg(
+        F.min(F.struct("changed_at", "change_id")).alias("first_upsert")
+    )
+    unknown = (
+        changes.where(op == F.lit(cf.DELETE))
+        .select("change_id", "customerID", "op", "changed_at", "received_at")
+        .join(snapshot_keys.select("customerID"), "customerID", "left_anti")
+        .join(first_upsert, "customerID", "left")
+        .where(F.col("first_upsert").isNull() | (F.col("first_upsert") > F.struct("changed_at", "change_id")))
+        .select("change_id", "customerID", "op", F.lit("unknown_customer").alias("reason"), "received_at")
+    )
+    return cf.dedupe(row_rules.unionByName(unknown))
 
 
 def invalid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,7 +357,7 @@ def weekly_invalid_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     watch rule breaks in the feed next to its delivery health."""
     flagged = flag_invalid_changes(tables.subscribers(spark, data_dir), _changes(spark, data_dir))
     return flagged.groupBy(
-        F.to_date(F.date_trunc("week", "received_at")).alias("week_start"), "reason"
+        utc.week("received_at").alias("week_start"), "reason"
     ).agg(F.count(F.lit(1)).alias("invalid_changes"))
 
 
@@ -355,23 +377,69 @@ def monthly_churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("customers"), F.count_if(snap.churned()).alias("churned")
     )
     return out.select(
-        F.date_sub(F.to_date("instant"), 1).alias("month_end"),
+        F.date_sub(utc.day("instant"), 1).alias("month_end"),
         "customers",
         "churned",
         exact.percent(F.col("churned"), F.col("customers")).alias("churn_rate"),
     ).orderBy("month_end")
 
 
-def _events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
-    """Snapshot versions, upserts and deletes of every customer, one row per change."""
+MONTH_STARTS = ["2026-01-01 00:00:00", *TREND_INSTANTS]
+
+
+def monthly_revenue_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why recurring revenue changed each month from January to June 2026: new, returned and
+    lost customers, and higher (``expansion``) or lower (``contraction``) bills of those who stayed.
+
+    Opening plus new, returned and expansion, less contraction and lost, is closing revenue. All
+    months come from one aggregate per customer and one over the customers.
+    """
+    columns = ["MonthlyCharges", "Churn"]
     snapshot = tables.subscribers(spark, data_dir).select("customerID", *columns)
-    changes = cf.dedupe(_changes(spark, data_dir).select(*cf_meta(), *columns))
+    changes = _changes(spark, data_dir).select(*cf_meta(), *columns)
+    states = cf.states_of(snapshot, changes, MONTH_STARTS, columns)
+    at = []
+    for i in range(len(MONTH_STARTS)):
+        present = F.coalesce(F.col(f"s{i}.op") == F.lit(cf.UPSERT), F.lit(False))
+        cancelled = text.matches(F.col(f"s{i}.rec.Churn"), "Yes", schema.CATEGORY_DOMAINS["Churn"])
+        charge = F.coalesce(F.col(f"s{i}.rec.MonthlyCharges"), F.lit(0).cast("decimal(7,2)"))
+        at.append(F.struct(
+            present.alias("present"),
+            (present & ~F.coalesce(cancelled, F.lit(False))).alias("active"),
+            charge.alias("charge"),
+        ).alias(f"t{i}"))
+    states = states.select(*at)
+    sums, months = [], []
+    for i, start in enumerate(MONTH_STARTS[:-1]):
+        was, stays, present = F.col(f"t{i}.active"), F.col(f"t{i + 1}.active"), F.col(f"t{i}.present")
+        opening, closing = F.col(f"t{i}.charge"), F.col(f"t{i + 1}.charge")
+        parts = {
+            "opening_revenue": (was, opening),
+            "new_revenue": (stays & ~present, closing),
+            "returned_revenue": (stays & present & ~was, closing),
+            "expansion": (was & stays & (closing > opening), closing - opening),
+            "contraction": (was & stays & (closing < opening), opening - closing),
+            "lost_revenue": (was & ~stays, opening),
+            "closing_revenue": (stays, closing),
+        }
+        sums += [F.sum(F.when(cond, value)).alias(f"{name}_{i}") for name, (cond, value) in parts.items()]
+        filled = [F.coalesce(F.col(f"{n}_{i}"), F.lit(0)).cast("decimal(38,2)").alias(n) for n in parts]
+        months.append(F.struct(F.lit(start[:10]).cast("date").alias("month"), *filled))
+    return states.agg(*sums).select(F.inline(F.array(*months)))
+
+
+def _events_of(snapshot: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
+    """Snapshot versions, upserts and deletes of every customer, repeated deliveries included."""
     versions = cf.as_versions(snapshot, changes, columns)
     return versions.select(
         "customerID", "src", "changed_at", "change_id", "op", *[F.col(f"rec.{c}").alias(c) for c in columns]
     )
 
 
+def _events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    return _events_of(tables.subscribers(spark, data_dir), _changes(spark, data_dir), columns)
+
+
 def monthly_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers who turned from active to cancelled each month, and the revenue they took.
 
@@ -381,8 +449,7 @@ def monthly_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = text.normalize(_events(spark, data_dir, ["MonthlyCharges", "Churn"]), ["Churn"])
     ev = ev.withColumn("churned", F.coalesce(snap.churned(), F.lit(False)))
     ev = cf.with_neighbour(
-        ev, "customerID", ["changed_at", "change_id"], ["op", "churned"], cf.hour_bucket(F.col("changed_at")),
-        "previous", "prev",
+        ev, "customerID", ["changed_at", "change_id"], cf.hour_bucket(F.col("changed_at")), "previous", "prev"
     )
     cancel = (
         (F.col("src") == 1)
@@ -394,7 +461,7 @@ def monthly_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         ev.where(cancel)
-        .groupBy(F.trunc(F.to_date("changed_at"), "month").alias("month"))
+        .groupBy(utc.month("changed_at").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("cancellations"),
             F.sum("MonthlyCharges").cast(rates.MONEY).alias("lost_revenue"),
@@ -408,8 +475,7 @@ def contract_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     domains = text.domains_from_table(tables.known_values(spark, data_dir))
     ev = text.normalize(_events(spark, data_dir, ["Contract"]), ["Contract"], domains)
     ev = cf.with_neighbour(
-        ev, "customerID", ["changed_at", "change_id"], ["op", "Contract"], cf.hour_bucket(F.col("changed_at")),
-        "previous", "prev",
+        ev, "customerID", ["changed_at", "change_id"], cf.hour_bucket(F.col("changed_at")), "previous", "prev"
     )
     moved = (
         (F.col("op") == F.lit(cf.UPSERT))
@@ -427,27 +493,47 @@ def contract_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def history_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each customer's record with the span it was valid (lazy)."""
-    ev = _events(spark, data_dir, ["Contract", "MonthlyCharges", "Churn"])
-    ev = cf.with_neighbour(
-        ev, "customerID", ["changed_at", "change_id"], ["op"], cf.hour_bucket(F.col("changed_at")),
-        "next", "nxt",
+HISTORY_COLUMNS = ["Contract", "MonthlyCharges", "Churn"]
+
+
+def with_valid_to(events: DataFrame) -> DataFrame:
+    """Each distinct event with ``valid_to``: when the customer's next event happened, null for
+    the last one."""
+    nxt = cf.with_neighbour(
+        events, "customerID", ["changed_at", "change_id"], cf.hour_bucket(F.col("changed_at")), "next", "nxt"
     )
-    return ev.where(F.col("op") == F.lit(cf.UPSERT)).select(
+    return nxt.withColumn("valid_to", F.col("nxt.changed_at")).drop("nxt")
+
+
+def merge_history(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """``stored`` events with ``valid_to``, and the ``arrived`` ones put in their places. Only the
+    events of customers with an arrival are ordered anew."""
+    touched = arrived.select("customerID").distinct()
+    known = stored.join(touched, "customerID", "left_semi").select(*arrived.columns)
+    rest = stored.join(touched, "customerID", "left_anti").select(*arrived.columns, "valid_to")
+    return rest.unionByName(with_valid_to(known.unionByName(arrived)))
+
+
+def change_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the slowly changing history: every version of each customer's record with the span
+    it was valid. A run merges the changes that arrived since the last one.
+
+    The stored table also holds the deletes, because a late version may end at one.
+    """
+
+    def merge(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
+        snapshot = tables.subscribers(spark, data_dir)
+        if stored is None:
+            return with_valid_to(_events_of(snapshot, arrived, HISTORY_COLUMNS))
+        return merge_history(stored, _events_of(snapshot.limit(0), arrived, HISTORY_COLUMNS))
+
+    root = _snapshot_table_dir(spark, "change_history", data_dir)
+    history = merge_arrivals(spark, root, _changes(spark, data_dir), merge)
+    return history.where(F.col("op") == F.lit(cf.UPSERT)).select(
         "customerID",
         "change_id",
         F.col("changed_at").alias("valid_from"),
-        F.col("nxt.changed_at").alias("valid_to"),
-        F.col("nxt").isNull().alias("is_current"),
-        "Contract",
-        "MonthlyCharges",
-        "Churn",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+        *HISTORY_COLUMNS,
     )
-
-
-def change_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the slowly changing history of every customer's record and return it."""
-    path = os.path.join(new_output_dir(spark, "change_history"), "history")
-    sinks.replace_table(history_of(spark, data_dir), path)
-    return spark.read.parquet(path)

@@ -30,13 +30,9 @@ def train_and_save(spark: SparkSession, data_dir: str, model_path: str) -> Pipel
 def saved_model_path(spark: SparkSession, data_dir: str) -> str:
     """Where the model trained on ``data_dir``'s snapshot is kept in the shared folder.
 
-    The name follows the paths, sizes and modification times of the snapshot's files, so a
-    changed snapshot gets a model of its own instead of a stale one.
+    A changed snapshot gets a model of its own instead of a stale one.
     """
-    parts = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
-    files = tables.read_table(spark, data_dir, "subscribers").select(*parts).distinct()
-    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
-    return os.path.join(shared_dir(spark), "churn_model", "_".join(map(str, state)))
+    return os.path.join(shared_dir(spark), "churn_model", tables.snapshot_state(spark, data_dir))
 
 
 def load_or_train(spark: SparkSession, data_dir: str) -> PipelineModel:

@@ -413,7 +413,7 @@ def churn_uplift_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame
     """
     cats = [c for c in schema.CATEGORICAL_COLUMNS if c != "Churn"]
     df = canonical_subscribers(
-        spark, data_dir, *cats, "SeniorCitizen", "tenure", "MonthlyCharges", "Churn"
+        spark, data_dir, *cats, "SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges", "Churn"
     )
     wide = df.select(
         churned().alias("churned"),
@@ -421,8 +421,9 @@ def churn_uplift_all_dimensions(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("SeniorCitizen").cast("string").alias("SeniorCitizen"),
         bands.TENURE_BANDS.column("tenure").alias("tenure_band"),
         bands.PRICE_BANDS.column("MonthlyCharges").alias("price_band"),
+        F.when(F.col("TotalCharges").isNotNull(), bands.TOTAL_BANDS.column("TotalCharges")).alias("total_band"),
     )
-    dims = cats + ["SeniorCitizen", "tenure_band", "price_band"]
+    dims = cats + ["SeniorCitizen", "tenure_band", "price_band", "total_band"]
     long = wide.unpivot(["churned"], dims, "dimension", "category")
     grouped = long.groupBy("dimension", "category").agg(
         F.count(F.lit(1)).alias("customers"), F.count_if("churned").alias("customers_churn")
@@ -612,25 +613,23 @@ def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tenure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kaplan–Meier survival over tenure months: cancellation is the event, active
-    customers are censored at their tenure.
+def survival_of(subscribers: DataFrame, by: list[str]) -> DataFrame:
+    """Kaplan–Meier survival over tenure months within each group of ``by``: cancellation is the
+    event, active customers are censored at their tenure. ``subscribers`` has canonical values.
 
-    The per-month counts are one row per month, bounded by the longest tenure, so the
-    running sums and products over them run in one small partition.
+    The per-month counts are one row per group and month, so the running sums and products over
+    them are small whatever the number of customers.
     """
-    df = canonical_subscribers(spark, data_dir, "tenure", "Churn").where(
-        F.col("tenure").isNotNull()
-    )
-    per_month = df.groupBy("tenure").agg(
+    per_month = subscribers.where(F.col("tenure").isNotNull()).groupBy(*by, "tenure").agg(
         F.count(F.lit(1)).alias("n_t"), F.count_if(churned()).alias("d_t")
     )
-    months = per_month.agg(F.max("tenure").alias("max_t")).select(
-        F.explode(F.sequence(F.lit(0), F.col("max_t"))).alias("tenure")
+    months = per_month.groupBy(*by).agg(F.max("tenure").alias("max_t")).select(
+        *by, F.explode(F.sequence(F.lit(0), F.col("max_t"))).alias("tenure"), F.lit(0).alias("n_t"), F.lit(0).alias("d_t")
     )
-    full = months.join(per_month, "tenure", "left").na.fill(0, ["n_t", "d_t"])
-    later = Window.orderBy(F.col("tenure").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.orderBy(F.col("tenure").asc()).rowsBetween(Window.unboundedPreceding, 0)
+    full = per_month.unionByName(months).groupBy(*by, "tenure").agg(F.sum("n_t").alias("n_t"), F.sum("d_t").alias("d_t"))
+    group = Window.partitionBy(*by)
+    later = group.orderBy(F.col("tenure").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = group.orderBy(F.col("tenure").asc()).rowsBetween(Window.unboundedPreceding, 0)
     with_risk = full.withColumn("at_risk", F.sum("n_t").over(later).cast("bigint"))
     hazard = F.when(F.col("at_risk") > 0, F.col("d_t") / F.col("at_risk"))
     return (
@@ -639,16 +638,29 @@ def tenure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
             "survival", F.product(F.lit(1.0) - F.coalesce(F.col("hazard"), F.lit(0.0))).over(earlier)
         )
         .select(
+            *by,
             F.col("tenure").cast("int").alias("tenure"),
             "at_risk",
             F.col("d_t").cast("bigint").alias("events"),
             "hazard",
             "survival",
         )
-        .orderBy("tenure")
+        .orderBy(*by, "tenure")
     )
 
 
+def tenure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival curve of all customers over tenure months."""
+    return survival_of(canonical_subscribers(spark, data_dir, "tenure", "Churn"), [])
+
+
+def churn_by_tenure_month_and_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival curve within each contract type, to find each contract's months of greatest risk."""
+    domains = text.domains_from_table(tables.known_values(spark, data_dir))
+    df = canonical_subscribers(spark, data_dir, "Contract", "tenure", "Churn", domains=domains)
+    return survival_of(df, ["Contract"])
+
+
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected remaining months and monthly revenue of every active customer, from the
     tenure survival curve.

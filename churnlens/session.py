@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -56,6 +57,12 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_DIRS[key]
 
 
+def table_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where ``job`` keeps its table for ``data_dir`` inside the shared folder, in every run."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), job, source)
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return os.path.join(shared_dir(spark), job, uuid.uuid4().hex)

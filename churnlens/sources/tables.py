@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnlens import schema
 
@@ -20,6 +21,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def snapshot_state(spark: SparkSession, data_dir: str) -> str:
+    """A name for the present content of the snapshot's files.
+
+    It follows their paths, sizes and modification times, so what was made from a snapshot is
+    not taken for the work of a later one.
+    """
+    parts = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
+    files = read_table(spark, data_dir, "subscribers").select(*parts).distinct()
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return "_".join(map(str, state))
+
+
 def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed snapshot, one row per customer, columns in declared order."""
     return read_table(spark, data_dir, "subscribers").select(*schema.SUBSCRIBER_COLUMNS)

@@ -14,11 +14,8 @@ applied change and its time, deletes included as tombstones, so a late change ol
 one already applied loses, and a late upsert cannot revive a deleted customer. Readers fold
 the deltas newer than the base on the fly with the same per-customer ``max``.
 
-``daily_churn_events`` turns each change into two facts, "this change" and "this customer
-on this day", and lets Spark's state store drop every fact seen before (one stateful
-de-duplication, keyed and partitioned by the fact, so no row is ever dropped for lateness).
-Each batch therefore carries only first sightings; their per-day sums are added to the small
-daily table, which is kept as numbered versions so a replayed batch rewrites, not re-adds.
+``daily_churn_events`` adds each batch's changes to a stored table by day and counts the days
+that the batch touched anew. Repeated deliveries, replayed batches included, count once.
 """
 
 from __future__ import annotations
@@ -30,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from churnlens import schema
+from churnlens.functions import text, utc
 from churnlens.operators import changefeed as cf
 from churnlens.sources import sinks
 
@@ -174,53 +172,29 @@ def start_current_state_stream(
 
 DAILY_COLUMNS = ["changes", "upserts", "deletes", "cancellations", "customers"]
 DAILY_SCHEMA = "day date, changes bigint, upserts bigint, deletes bigint, cancellations bigint, customers bigint"
-_CHANGE_FACT = "change"
-_CUSTOMER_FACT = "customer_day"
+DAY_CHANGES_SCHEMA = "change_id bigint, customerID string, op string, is_cancel boolean, day date"
 
 
-def first_sightings(changes: DataFrame) -> DataFrame:
-    """Two facts per change row, ``(kind, day, key)``, with op and cancellation flags.
-
-    A ``change`` fact is keyed by change_id, a ``customer_day`` fact by customerID and the day
-    of changed_at; dropping repeated facts leaves each change once (copies share changed_at)
-    and each customer once per day.
-    """
-    from churnlens.functions import text
-
-    day = F.to_date("changed_at")
-    cancel = (F.col("op") == F.lit(cf.UPSERT)) & F.coalesce(
-        text.matches("Churn", "Yes", schema.CATEGORY_DOMAINS["Churn"]), F.lit(False)
-    )
-    facts = F.array(
-        F.struct(F.lit(_CHANGE_FACT).alias("kind"), F.col("change_id").cast("string").alias("key")),
-        F.struct(F.lit(_CUSTOMER_FACT).alias("kind"), F.col("customerID").alias("key")),
-    )
-    exploded = changes.select(
-        day.alias("day"), F.col("op"), cancel.alias("is_cancel"), F.explode(facts).alias("fact")
-    )
-    return exploded.select("day", "op", "is_cancel", "fact.kind", "fact.key").dropDuplicates(
-        ["kind", "day", "key"]
+def day_changes(changes: DataFrame) -> DataFrame:
+    """What the daily counts need of each change, with the UTC day it happened."""
+    cancel = (F.col("op") == F.lit(cf.UPSERT)) & text.matches("Churn", "Yes", schema.CATEGORY_DOMAINS["Churn"])
+    return changes.select(
+        "change_id", "customerID", "op", F.coalesce(cancel, F.lit(False)).alias("is_cancel"),
+        utc.day("changed_at").alias("day"),
     )
 
 
-def daily_increment(facts: DataFrame) -> DataFrame:
-    """Per day, the counts that a set of first-seen facts adds."""
-    is_change = F.col("kind") == F.lit(_CHANGE_FACT)
-    return facts.groupBy("day").agg(
-        F.count_if(is_change).alias("changes"),
-        F.count_if(is_change & (F.col("op") == F.lit(cf.UPSERT))).alias("upserts"),
-        F.count_if(is_change & (F.col("op") == F.lit(cf.DELETE))).alias("deletes"),
-        F.count_if(is_change & F.col("is_cancel")).alias("cancellations"),
-        F.count_if(F.col("kind") == F.lit(_CUSTOMER_FACT)).alias("customers"),
+def count_days(changes: DataFrame) -> DataFrame:
+    """Daily counts of the rows of :func:`day_changes`, each change counted once."""
+    return changes.dropDuplicates(["day", "change_id"]).groupBy("day").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(F.col("op") == F.lit(cf.UPSERT)).alias("upserts"),
+        F.count_if(F.col("op") == F.lit(cf.DELETE)).alias("deletes"),
+        F.count_if("is_cancel").alias("cancellations"),
+        F.count_distinct("customerID").alias("customers"),
     )
 
 
-def add_daily(base: DataFrame, increment: DataFrame) -> DataFrame:
-    """``base`` daily counts plus ``increment``, day by day."""
-    both = base.unionByName(increment.select("day", *DAILY_COLUMNS))
-    return both.groupBy("day").agg(*[F.sum(c).cast("bigint").alias(c) for c in DAILY_COLUMNS])
-
-
 def start_daily_events_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -231,25 +205,28 @@ def start_daily_events_stream(
 ) -> StreamingQuery:
     """Start keeping per-day change counts (by day of ``changed_at``) as files land.
 
-    Batch ``b`` receives only facts never seen before (the de-duplication state lives in the
-    checkpoint), sums them per day and writes ``out_dir/daily/v=<b + 1>`` as the newest
-    version at or before ``b`` plus that increment. A replay of ``b`` recomputes the same
-    increment from the same base, so nothing is counted twice. The work of a batch follows
-    the batch, and the daily table holds one row per day.
+    Batch ``b`` appends its changes to ``out_dir/changes``, partitioned by day, and writes
+    ``out_dir/daily/v=<b + 1>``: the newest version at or before ``b`` with the touched days
+    counted anew. So a batch's work follows the days it touches, nothing is kept in the state
+    store, and a late change always finds its day.
     """
     daily_root = os.path.join(out_dir, "daily")
+    changes_path = os.path.join(out_dir, "changes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = day_changes(batch)
+        sinks.clustered(fresh, ["day"]).write.mode("append").partitionBy("day").parquet(changes_path)
+        stored = spark.read.schema(DAY_CHANGES_SCHEMA).parquet(changes_path)
+        counted = count_days(sinks.in_partitions_of(stored, fresh, ["day"]))
         target = batch_id + 1
         base_version = sinks.latest_version(spark, daily_root, before=target)
-        if base_version is None:
-            base = spark.createDataFrame([], DAILY_SCHEMA)
-        else:
-            base = spark.read.parquet(sinks.version_path(daily_root, base_version))
-        sinks.write_version(add_daily(base, daily_increment(batch)).coalesce(1), daily_root, target)
+        if base_version is not None:
+            base = spark.read.schema(DAILY_SCHEMA).parquet(sinks.version_path(daily_root, base_version))
+            counted = counted.unionByName(base.join(fresh.select("day").distinct(), "day", "left_anti"))
+        sinks.write_version(counted.coalesce(1), daily_root, target)
 
     writer = (
-        first_sightings(read_changes_stream(spark, landing_dir, max_files_per_trigger))
+        read_changes_stream(spark, landing_dir, max_files_per_trigger)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint_dir)
     )

@@ -102,23 +102,12 @@ def test_state_at_instants_matches_brute_force(spark):
 
 def test_neighbour_lookup_equals_a_plain_window(spark):
     snapshot, feed = make_feed(5)
-    events = spark.createDataFrame(list({r[0]: r for r in feed}.values()), FEED_SCHEMA)
-    got = cf.with_neighbour(
-        events, "customerID", ["changed_at", "change_id"], ["op", "Contract"], cf.hour_bucket(F.col("changed_at")),
-        "previous", "prev",
-    )
+    events = spark.createDataFrame(feed, FEED_SCHEMA).select("change_id", "customerID", "changed_at", "op")
     w = Window.partitionBy("customerID").orderBy("changed_at", "change_id")
-    want = events.withColumn("prev", F.lag(F.struct("changed_at", "change_id", "op", "Contract")).over(w))
-    # A coarse bucket (several days) exercises the bridge between buckets.
-    coarse = cf.with_neighbour(
-        events, "customerID", ["changed_at", "change_id"], ["op", "Contract"], F.date_trunc("week", "changed_at"),
-        "previous", "prev",
-    )
-    key = lambda df: sorted((r["change_id"], None if r["prev"] is None else tuple(r["prev"])) for r in df.collect())
-    assert key(got) == key(want) == key(coarse)
-    nxt = cf.with_neighbour(
-        events, "customerID", ["changed_at", "change_id"], ["op"], cf.hour_bucket(F.col("changed_at")), "next", "nx"
-    )
-    want_next = events.withColumn("nx", F.lead(F.struct("changed_at", "change_id", "op")).over(w))
-    k2 = lambda df: sorted((r["change_id"], None if r["nx"] is None else tuple(r["nx"])) for r in df.collect())
-    assert k2(nxt) == k2(want_next)
+    item = F.struct("changed_at", "change_id", "op")
+    key = lambda df: sorted((r["change_id"], None if r["nb"] is None else tuple(r["nb"])) for r in df.collect())
+    for direction, shift in [("previous", F.lag), ("next", F.lead)]:
+        want = key(events.dropDuplicates(["change_id"]).withColumn("nb", shift(item).over(w)))
+        # A coarse bucket (several days) exercises the bridge between buckets.
+        for bucket in (cf.hour_bucket(F.col("changed_at")), F.date_trunc("week", "changed_at")):
+            assert key(cf.with_neighbour(events, "customerID", ["changed_at", "change_id"], bucket, direction)) == want

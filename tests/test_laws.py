@@ -154,3 +154,15 @@ def test_all_dimensions_uplift_agrees_with_single_reports(spark, sf_small):
     assert len(set(per_dim.values())) == 1
     ranks = sorted(r["uplift_rank"] for r in rows)
     assert ranks == list(range(1, len(rows) + 1))
+
+
+@pytest.mark.parametrize("job", [feed_reports.merge_subscriber_changes, feed_reports.change_history_versions])
+def test_tables_merged_in_steps_equal_one_merge(spark, sf_tiny, tmp_path, job):
+    """The feed grows between runs of the job; the last run repeats the one before it."""
+    tables.subscribers(spark, sf_tiny).write.parquet(str(tmp_path / "subscribers.parquet"))
+    feed, path = tables.subscriber_changes(spark, sf_tiny), str(tmp_path / "subscriber_changes.parquet")
+    cut = F.col("received_at") < F.lit("2026-04-01").cast("timestamp")
+    for part in (feed.where(cut), feed.where(~cut), feed.limit(0)):
+        part.write.mode("append").parquet(path)
+        got = job(spark, str(tmp_path)).collect()
+    assert sorted(map(str, got)) == sorted(map(str, job(spark, sf_tiny).collect()))

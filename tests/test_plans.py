@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnlens.functions import csvtext
-from churnlens.plans import model_jobs, snapshot_reports
+from churnlens.plans import feed_reports, model_jobs, snapshot_reports
 
 
 def test_lifetime_value_shuffles_no_customer_on_tenure(spark, sf_tiny):
@@ -15,8 +16,7 @@ def test_lifetime_value_shuffles_no_customer_on_tenure(spark, sf_tiny):
         plan = snapshot_reports.customer_lifetime_value(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    # The outermost join is the customers'; those below it build the curve, a row per month.
-    assert 0 < plan.find("BroadcastHashJoin") < plan.find("SortMergeJoin")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_only_spaces_are_removed_from_money(spark):
@@ -31,3 +31,30 @@ def test_model_place_follows_the_snapshot(spark, tmp_path):
         places.append(model_jobs.saved_model_path(spark, str(tmp_path)))
         assert places[-1] == model_jobs.saved_model_path(spark, str(tmp_path))
     assert len(set(places)) == 3
+
+
+@pytest.mark.parametrize("report", [feed_reports.contract_migrations, feed_reports.monthly_cancellations])
+def test_version_reports_shuffle_the_feed_once(spark, sf_tiny, report):
+    df = report(spark, sf_tiny)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len([line for line in shuffles if "ReusedExchange" in line]) == len(shuffles) - 1 == 1
+
+
+TIMED = [
+    "monthly_churn_trend", "monthly_cancellations", "monthly_revenue_movements", "weekly_feed_health",
+    "weekly_invalid_changes", "approx_arrival_delay_quantiles", "approx_distinct_changed_customers",
+]
+
+
+@pytest.mark.parametrize("name", TIMED)
+def test_time_reports_ignore_the_session_time_zone(spark, sf_tiny, name):
+    rows = []
+    for zone in ("America/Sao_Paulo", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            rows.append(sorted(map(str, getattr(feed_reports, name)(spark, sf_tiny).collect())))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows[0] == rows[1]
