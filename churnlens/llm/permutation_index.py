@@ -3,7 +3,9 @@
 A vector is represented by its nearest pivots in order of nearness. Every shard of the vectors
 posts them in inverted files, one per pivot. A query walks the files of its own pivots and adds
 up how well the places agree, which ranks all vectors of the shard by footrule distance between
-the two orders. The best of them are ranked again by the exact inner product.
+the two orders. The best of them are ranked again by the exact inner product. Equal vectors are
+posted once, so that copies of one vector take no places from others; the rows that hold a vector
+are looked up after the exact ranking.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.llm.arrow_text import gather_runs
+
 PIVOTS = 256
 # A vector is posted under this many of its nearest pivots.
 PLACES = 32
@@ -37,34 +41,60 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, places: int) -> np.n
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :places]
 
 
+def equal_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows group by group of equal vectors, and the n + 1 offsets that bound the groups.
+
+    Rows ascend within a group, and groups ascend by their first row.
+    """
+    plain = np.ascontiguousarray(vectors + 0.0)  # -0.0 equals 0.0 but has other bytes
+    keys = plain.view(f"V{plain.itemsize * plain.shape[1]}").ravel()
+    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+    rows = np.argsort(first[group], kind="stable")
+    return rows, np.append(np.searchsorted(first[group][rows], np.sort(first)), len(rows))
+
+
 class Shard:
-    """The inverted files over one shard, whose vectors are sorted by id."""
+    """The inverted files over one shard's distinct vectors; its rows are sorted by id."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, places: int):
-        self.ids, self.vectors, self.pivots = ids, vectors, pivots
+        self.ids, self.pivots = ids, pivots
+        self.rows, self.bounds = equal_rows(vectors)
+        self.vectors = vectors[self.rows[self.bounds[:-1]]]
         self.places = min(places, len(pivots))
-        near = nearest_pivots(vectors, pivots, self.places)
+        near = nearest_pivots(self.vectors, pivots, self.places)
         order = np.argsort(near, axis=None, kind="stable")
-        self.rows = order // self.places
+        self.posted = order // self.places
         self.values = (self.places - order % self.places).astype(np.int32)
         self.starts = np.searchsorted(near.ravel()[order], np.arange(len(pivots) + 1))
 
     def search(self, queries: np.ndarray, own_ids: np.ndarray, candidates: int, k: int) -> Iterator[tuple]:
-        """For each query the ids and inner products of its ``k`` nearest, ties to smaller ids."""
-        n = len(self.ids)
-        for query, own, near in zip(queries, own_ids, nearest_pivots(queries, self.pivots, self.places)):
+        """For each query the ids and inner products of its ``k`` nearest, ties to smaller ids.
+
+        At least ``candidates`` distinct vectors are ranked exactly, and all that tie with the last.
+        """
+        n = len(self.vectors)
+        own_rows = np.searchsorted(self.ids, own_ids, "right") - np.searchsorted(self.ids, own_ids)
+        for query, own, near, wanted in zip(
+            queries, own_ids, nearest_pivots(queries, self.pivots, self.places), (k + own_rows).tolist()
+        ):
             # For a pivot at places a and b of two lists, the footrule falls by twice the smaller
             # of (places - a) and (places - b) against lists that share nothing.
-            agreement = np.zeros(n, np.int64)
+            agreement = np.zeros(n, np.int32)
             for place, pivot in enumerate(near):
-                posted = slice(self.starts[pivot], self.starts[pivot + 1])
-                agreement[self.rows[posted]] += np.minimum(self.values[posted], self.places - place)
-            rank = agreement * n - np.arange(n)  # equal distances: the smaller id first
-            best = np.argpartition(-rank, candidates)[:candidates] if candidates < n else np.arange(n)
-            best = best[self.ids[best] != own]
-            scores = (self.vectors[best] * query).sum(axis=1)
-            top = np.lexsort((self.ids[best], -scores))[:k]
-            yield self.ids[best[top]], scores[top]
+                file = slice(self.starts[pivot], self.starts[pivot + 1])
+                agreement[self.posted[file]] += np.minimum(self.values[file], self.places - place)
+            last = max(0, n - max(candidates, wanted))
+            best = np.flatnonzero(agreement >= np.partition(agreement, last)[last])
+            scores = np.einsum("ij,j->i", self.vectors[best], query)
+            # The query's own rows are dropped below, so as many more are taken.
+            last = max(0, len(best) - wanted)
+            top = np.flatnonzero(scores >= np.partition(scores, last)[last])
+            starts = self.bounds[best[top]]
+            counts = np.minimum(self.bounds[best[top] + 1] - starts, wanted)
+            ids, scores = self.ids[gather_runs(self.rows, starts, counts)], np.repeat(scores[top], counts)
+            order = np.lexsort((ids, -scores))
+            order = order[ids[order] != own][:k]
+            yield ids[order], scores[order]
 
 
 def nearest_neighbours(
@@ -116,7 +146,7 @@ def nearest_neighbours(
                         parts.append(found)
                         continue
                     index = index or Shard(np.concatenate(ids), np.concatenate(parts), base, places)
-                    candidates = LEAST_CANDIDATES + int(CANDIDATE_SHARE * len(index.ids))
+                    candidates = LEAST_CANDIDATES + int(CANDIDATE_SHARE * len(index.vectors))
                     hits = [*index.search(found, found_ids, candidates, k)]
                     counts = [len(x) for x, _ in hits]
                     yield pa.RecordBatch.from_arrays(

@@ -265,3 +265,16 @@ def test_neighbours_against_brute_force(spark):
         hits += len({r.vec_id for r in own} & set(order))
     assert hits >= 0.9 * 20 * len(by_query)
     assert permutation_index.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_copies_of_a_vector_take_no_places_from_nearer_ones(spark):
+    ship_library(spark)
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(2000, 24))
+    x[100:1300] = x[0]  # the copies lie before the nearer vectors in every order of pivots
+    x[1300:1330] = 3 * (x[0] + 0.3 * rng.normal(size=(30, 24)))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for query, k in ((0, 20), (100, 50)):
+        found = permutation_index.nearest_neighbours(vectors, F.col("vec_id") == query, k).orderBy("rank").collect()
+        order = np.lexsort((np.arange(2000), -(x * x[query]).sum(axis=1)))
+        assert [r.vec_id for r in found] == [i for i in order if i != query][:k]
