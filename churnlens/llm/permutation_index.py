@@ -10,6 +10,7 @@ are looked up after the exact ranking.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,9 +25,8 @@ PIVOTS = 256
 # A vector is posted under this many of its nearest pivots.
 PLACES = 32
 SHARD_ROWS = 8192
-# Of a shard's n vectors, LEAST_CANDIDATES + CANDIDATE_SHARE * n are ranked exactly.
-LEAST_CANDIDATES = 600
-CANDIDATE_SHARE = 0.2
+# This share of a shard's distinct vectors is ranked exactly, whatever the shard's size.
+CANDIDATE_SHARE = 0.75
 
 
 def usable(vector: Column) -> Column:
@@ -146,7 +146,7 @@ def nearest_neighbours(
                         parts.append(found)
                         continue
                     index = index or Shard(np.concatenate(ids), np.concatenate(parts), base, places)
-                    candidates = LEAST_CANDIDATES + int(CANDIDATE_SHARE * len(index.vectors))
+                    candidates = math.ceil(CANDIDATE_SHARE * len(index.vectors))
                     hits = [*index.search(found, found_ids, candidates, k)]
                     counts = [len(x) for x, _ in hits]
                     yield pa.RecordBatch.from_arrays(

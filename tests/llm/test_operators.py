@@ -10,6 +10,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -278,3 +279,21 @@ def test_copies_of_a_vector_take_no_places_from_nearer_ones(spark):
         found = permutation_index.nearest_neighbours(vectors, F.col("vec_id") == query, k).orderBy("rank").collect()
         order = np.lexsort((np.arange(2000), -(x * x[query]).sum(axis=1)))
         assert [r.vec_id for r in found] == [i for i in order if i != query][:k]
+
+
+def test_neighbours_in_full_shards_against_brute_force(spark):
+    ship_library(spark)
+    rng = np.random.default_rng(10)
+    n = 2 * permutation_index.SHARD_ROWS
+    x = rng.normal(size=(n, 128))  # without clusters, pivots tell little about nearness
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    embedding = pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, 128), pa.int32()), x.ravel())
+    vectors = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": embedding}))
+    found = permutation_index.nearest_neighbours(vectors, F.col("vec_id") % 200 == 0).toArrow()
+    pairs = set(zip(found.column("query_id").to_pylist(), found.column("vec_id").to_pylist()))
+    queries = np.arange(0, n, 200)
+    scores = x[queries] @ x.T
+    scores[np.arange(len(queries)), queries] = -np.inf
+    nearest = np.argsort(-scores, axis=1)[:, :20]
+    hits = sum((q, i) in pairs for q, own in zip(queries.tolist(), nearest.tolist()) for i in own)
+    assert hits >= 0.95 * nearest.size
