@@ -110,8 +110,8 @@ def nearest_neighbours(
     """``query_id, rank, vec_id, score`` of the ``k`` nearest found for every row that ``is_query``.
 
     Candidates are all rows but those with the query's own id. Nearness is the inner product in
-    double precision, ties go to the smaller id. Vectors that are null, zero, not finite or of
-    another length than the others take no part, nor do rows without an id. Rows that repeat an
+    double precision, ties go to the smaller id. Vectors that are null, zero, not finite or not of
+    the most frequent length take no part, nor do rows without an id. Rows that repeat an
     id are searched and found like others. With ``k`` candidates or fewer, all are returned. An
     empty table gives an empty result.
     """
@@ -119,14 +119,15 @@ def nearest_neighbours(
     rows = vectors.where(usable(vector) & F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"), vector.alias("vector"), is_query.alias("asks")
     )
+    lengths = rows.groupBy(F.size("vector").alias("length")).agg(F.count("*").alias("n"))
+    usual, n = lengths.orderBy(F.desc("n"), "length").first() or (0, 0)
+    rows = rows.where(F.size("vector") == usual)
+    shards = max(1, -(-n // shard_rows))
     # More pivots are read than used, as common vectors may be picked several times.
     picked = rows.orderBy(F.xxhash64("id"), "id").limit(4 * pivots).select("vector").toArrow().column("vector").to_pylist()
-    usual = len(picked[0]) if picked else 0
-    distinct = list(dict.fromkeys(tuple(v) for v in picked if len(v) == usual))[:pivots]
+    distinct = list(dict.fromkeys(map(tuple, picked)))[:pivots]
     base = np.array(distinct).reshape(len(distinct), usual)
     base = base / np.maximum(np.linalg.norm(base, axis=1, keepdims=True), 1e-300)
-    rows = rows.where(F.size("vector") == usual)
-    shards = max(1, -(-rows.count() // shard_rows))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, index, ids, parts = None, None, [], []

@@ -297,3 +297,13 @@ def test_neighbours_in_full_shards_against_brute_force(spark):
     nearest = np.argsort(-scores, axis=1)[:, :20]
     hits = sum((q, i) in pairs for q, own in zip(queries.tolist(), nearest.tolist()) for i in own)
     assert hits >= 0.95 * nearest.size
+
+
+def test_a_vector_of_another_length_does_not_displace_the_others(spark):
+    ship_library(spark)
+    ids = [r.id for r in spark.range(50).orderBy(F.xxhash64("id")).collect()]
+    # The malformed vector is made up for the test; it comes first in the order that pivots are picked in.
+    rows = [(i, [1.0, 2.0] if i == ids[0] else [1.0, float(i), 3.0]) for i in ids]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = permutation_index.nearest_neighbours(vectors, F.lit(True), k=60).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a in ids[1:] for b in ids[1:] if a != b}
