@@ -3,7 +3,7 @@
 Terms are words that labelled texts use far more often when they are toxic than chance allows.
 They form a trie, which is intersected with Levenshtein automata: one machine reads a word and
 follows at once every term it can still become within the allowed edits. Each hit is weighed by
-its context window. A term inside quotation marks is reported speech and counts apart from one
+its context. A term inside quotation marks is reported speech and counts apart from one
 that is aimed at somebody. A small logistic model, fitted on labelled texts, turns the hits
 into a score.
 """
@@ -26,9 +26,9 @@ from churnlens.sources.working_tables import WorkingTables
 # The words met are remembered up to this number, then afresh.
 REMEMBERED_WORDS = 200_000
 WORDS = re.compile(r"\w+|[\"“”„«»]")
-OPENING, CLOSING, EITHER = frozenset("“„«"), frozenset("”»"), '"'
-# A quotation is looked for at most this many words to either side of a term.
-WINDOW = 30
+STRAIGHT = '"'
+# Each other mark with the marks that it can close; “ closes „ and otherwise opens.
+CLOSES = {"“": "„", "”": "“„", "„": "", "»": "«", "«": ""}
 # Shorter terms must match exactly; longer ones may differ by one edit.
 LEAST_MISSPELT = 5
 # Words with fewer uses than this are never terms.
@@ -121,7 +121,7 @@ class HitFinder(dict):
             self.hits = [None, None]
         low = word.lower()
         code = 0
-        if word in OPENING or word in CLOSING or word == EITHER:
+        if word == STRAIGHT or word in CLOSES:
             code = 1
         elif low not in self.model.harmless and (hit := self.matcher.match(low)):
             self.hits.append(hit)
@@ -130,16 +130,36 @@ class HitFinder(dict):
         return code
 
     @staticmethod
-    def quoted(words: list[str], at: int) -> bool:
-        """Whether the window around a term opens a quotation before it and closes one after it."""
-        straight = 0
-        for word in reversed(words[max(0, at - WINDOW) : at]):
-            if word in CLOSING:
-                return False
-            if word in OPENING:
-                return any(w in CLOSING for w in words[at : at + WINDOW])
-            straight += word == EITHER
-        return straight % 2 == 1 and EITHER in words[at : at + WINDOW]
+    def quoted(text: str, words: list[str], marks: list[int]) -> np.ndarray:
+        """Which ``words`` of ``text`` stand between two quotation marks that belong together.
+
+        ``marks`` are the places of the marks among the words. A straight mark with space on one
+        side only opens or closes as it faces; any other closes what is open. Marks without a
+        partner enclose nothing, so a stray one does not turn the meaning of those after it.
+        """
+        depth = np.zeros(len(words) + 1, np.int64)
+        curly, angle, straight = [], [], []
+        place = -1
+        for at in marks:
+            mark = words[at]
+            if mark == STRAIGHT:
+                place = text.index(STRAIGHT, place + 1)
+                after_space = not text[max(0, place - 1) : place].strip()
+                before_space = not text[place + 1 : place + 2].strip()
+                opened, closes = straight, bool(straight) and (before_space or not after_space)
+                if not closes:
+                    straight.clear()
+                opens = not closes and (after_space or not before_space)
+            else:
+                opened = angle if mark in "«»" else curly
+                closes = bool(opened) and words[opened[-1]] in CLOSES[mark]
+                opens = mark in "“„«"
+            if closes:
+                depth[opened.pop()] += 1
+                depth[at] -= 1
+            elif opens:
+                opened.append(at)
+        return np.cumsum(depth[:-1]) > 0
 
     def find(self, text: str) -> tuple[list[float], list[str]]:
         """Features of a text, each from 0 to 1, and the terms it uses.
@@ -150,9 +170,11 @@ class HitFinder(dict):
         words = WORDS.findall(text)
         codes = np.fromiter(map(self.__getitem__, words), np.int64)
         counts, terms = [0.0, 0.0], set()
-        for at in np.flatnonzero(codes > 1).tolist():
+        hits = np.flatnonzero(codes > 1).tolist()
+        quoted = self.quoted(text, words, np.flatnonzero(codes == 1).tolist()) if hits else []
+        for at in hits:
             term, edits = self.hits[self[words[at]]]
-            counts[self.quoted(words, at)] += 0.5 if edits else 1.0
+            counts[int(quoted[at])] += 0.5 if edits else 1.0
             terms.add(term)
         return [1 - 0.5**n for n in counts], sorted(terms)
 

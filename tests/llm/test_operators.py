@@ -246,6 +246,17 @@ def test_term_matcher_agrees_with_edit_distance():
         assert (found[1] if found else 9) == (best if best <= 1 else 9)
 
 
+def test_quotations_of_any_length_are_told_from_open_terms():
+    finder = toxicity.HitFinder(toxicity.ToxicityModel(["zorgul"]))
+    filler = "some plain words " * 40
+    for left, right in ('""', "“”", "„“", "«»"):
+        quotation = f"{left}{filler}zorgul {filler.strip()}{right}"
+        assert finder.find(f"He said {quotation} then.")[0] == [0.0, 0.5]
+        assert finder.find(f'{quotation} you zorgul, {left}yes{right}.')[0] == [0.5, 0.5]
+    assert finder.find('A 5" pipe, you zorgul, and "a quoted zorgul" at 7".')[0] == [0.5, 0.5]
+    assert finder.find('"Unclosed. You zorgul! "Yes," they said.')[0] == [0.5, 0.0]
+
+
 def test_neighbours_against_brute_force(spark):
     ship_library(spark)
     rng = np.random.default_rng(8)
