@@ -1,7 +1,7 @@
 """Text quality scores from random-indexing word vectors and a small neural network.
 
 Every word has a sparse random index vector. A word's context vector is the sum of the index
-vectors of its neighbours over the fitting sample, so words used alike get similar vectors. A
+vectors of its neighbours over all documents, labelled or not, so words used alike get similar vectors. A
 document is the mean of its words' vectors. A two-layer network turns that into a score, and a
 temperature fitted on rows kept out of training makes scores read as probabilities.
 """
@@ -67,15 +67,22 @@ def index_vectors() -> np.ndarray:
 def context_sums(texts: Iterable[str]) -> np.ndarray:
     """For every slot, the sum of its neighbours' index vectors in ``texts``."""
     index, slots = index_vectors(), Slots()
-    sums = np.zeros((WORD_SLOTS, DIMENSIONS), np.float32)
+    # Only a few entries of an index vector are not zero: their places and values.
+    places = np.argsort(index == 0, axis=1, kind="stable")[:, :INDEX_ENTRIES]
+    values = np.take_along_axis(index, places, axis=1).astype(np.int64)
+    sums = np.zeros(WORD_SLOTS * DIMENSIONS, np.int64)
+
+    def add(words: np.ndarray, neighbours: np.ndarray) -> None:
+        np.add.at(sums, (words[:, None] * DIMENSIONS + places[neighbours]).ravel(), values[neighbours].ravel())
+
     for text in texts:
         words = slots.of(text)
         for start in range(0, len(words), BLOCK):
             part = words[start : start + BLOCK]
             for step in range(1, WINDOW + 1):
-                np.add.at(sums, part[:-step], index[part[step:]])
-                np.add.at(sums, part[step:], index[part[:-step]])
-    return sums
+                add(part[:-step], part[step:])
+                add(part[step:], part[:-step])
+    return sums.reshape(WORD_SLOTS, DIMENSIONS)
 
 
 def word_vectors(sums: np.ndarray) -> np.ndarray:
@@ -164,7 +171,7 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS) -> QualityModel:
     """Fit on the ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, label``, 1: good) name.
 
-    At most about ``max_rows`` of them are used.
+    At most about ``max_rows`` of them are used for the network; word vectors come from all ``docs``.
     Rows with a null label are left out and a null text counts as empty. Without rows of both
     labels every score is the share of ones, or a half without any rows.
     """
@@ -174,9 +181,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_FIT_ROWS
     def contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = context_sums(t for batch in slices(batches, "text") for t in texts_of(batch, "text").to_pylist())
         used = np.flatnonzero(sums.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used].tolist(), pa.list_(pa.float32()))], ["slot", "sums"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(sums[used]), pa.list_(pa.int64()))], ["slot", "sums"])
 
-    parts = sample.select("text").mapInArrow(contexts, "slot long, sums array<float>")
+    parts = docs.select("text").mapInArrow(contexts, "slot long, sums array<long>")
     total = parts.groupBy("slot").agg(*(F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(DIMENSIONS))).toArrow()
     sums = np.zeros((WORD_SLOTS, DIMENSIONS))
     sums[total.column("slot").to_numpy()] = np.column_stack([total.column(f"s{i}").to_numpy() for i in range(DIMENSIONS)])

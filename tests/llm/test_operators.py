@@ -213,6 +213,16 @@ def test_quality_of_held_out_texts(spark):
     assert asked.select(quality.quality_of(F.col("text"), none)).first()[0] == 0.5
 
 
+def test_word_vectors_come_from_all_documents(spark):
+    ship_library(spark)
+    texts = ["good words here", "bad words there", "zorgul follows plumbat"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(2)
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, label int")
+    found = quality.fit_quality(docs, labels).vectors
+    assert np.array_equal(found, quality.word_vectors(quality.context_sums(texts)))
+    assert found[quality.Slots().of("zorgul"), : quality.DIMENSIONS].any()
+
+
 def test_toxic_terms_misspellings_and_quotations(spark):
     ship_library(spark)
     rng = random.Random(4)  # the insults are made-up words
