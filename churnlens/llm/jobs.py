@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import chunked_bpe, exact_dedup, language, main_text, packing, permutation_index
-from churnlens.llm import quality, simhash, toxicity, warc
+from churnlens.llm import quality, repeated_passages, simhash, toxicity, warc
 from churnlens.llm.executors import ship_library
 from churnlens.llm.labelled import fold
 from churnlens.session import new_output_dir
@@ -123,3 +123,15 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is divisible by 20."""
     vectors = read_table(spark, data_dir, "embeddings")
     return permutation_index.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands earlier in the corpus, and a digest of what is left."""
+    found = repeated_passages.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
