@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import chunked_bpe, exact_dedup, language, main_text, packing, permutation_index
+from churnlens.llm import chunked_bpe, divergence, exact_dedup, importance, language, main_text, packing, permutation_index
 from churnlens.llm import quality, repeated_passages, simhash, toxicity, warc
 from churnlens.llm.executors import ship_library
 from churnlens.llm.labelled import fold
@@ -135,3 +135,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight by likeness to the benchmark texts, and which quarter is drawn."""
+    return importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and by which terms."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
