@@ -29,7 +29,9 @@ from churnlens.sources.working_tables import WorkingTables
 LEAST_BYTES = 100
 # Text is hashed in blocks of this many bytes, and transformed in blocks of about as many.
 HASHED_BYTES = 1 << 20
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
+# Texts are read and cut in slices of this many bytes.
+SLICE_BYTES = 4 << 20
 # Anchors with more different segments than this are split into single windows.
 MOST_SEGMENTS = 1 << 14
 NO_ID = -(1 << 63)
@@ -90,7 +92,7 @@ def segments_of(data: np.ndarray, offsets: np.ndarray, least: int) -> Iterator[t
 
 def _segments(docs: DataFrame, least: int) -> DataFrame:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             data, offsets = utf8_bytes(texts_of(batch, "text"))
             for key, digest, start, windows in segments_of(data, offsets, least):
                 row = np.searchsorted(offsets, start, side="right") - 1
@@ -108,7 +110,7 @@ def _pieces(docs: DataFrame, segments: DataFrame, least: int) -> DataFrame:
     listed = segments.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("key", "start", "windows")).alias("own"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             data, offsets = utf8_bytes(texts_of(batch, "text"))
             row, own = pc.list_parent_indices(batch.column("own")), batch.column("own").flatten()
             start, windows = own.field("start").to_numpy(), own.field("windows").to_numpy()
@@ -187,7 +189,7 @@ def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
     spans = removed.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             data, offsets = utf8_bytes(texts_of(batch, "text"))
             row, own = pc.list_parent_indices(batch.column("spans")).to_numpy(), batch.column("spans").flatten()
             # One more byte per text keeps the last span of one text apart from the next text's first.
@@ -251,4 +253,7 @@ def remove_repeats(
     removed = copies.union(_repeats_between(_pieces(rows, unlike.where(few), least), least))
     if not unlike.where(many).isEmpty():
         removed = removed.union(_repeated_windows(_pieces(rows, unlike.where(many), least), least))
-    return _without(rows, tables.store(removed))
+    removed = tables.store(removed)
+    for done in (found, first, unlike):
+        tables.drop(done)
+    return _without(rows, removed)
