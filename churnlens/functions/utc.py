@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,9 @@ def month(ts: str | Column) -> Column:
 def instant(text: str) -> Column:
     """The timestamp that ``text`` (``YYYY-MM-DD hh:mm:ss``) names in UTC."""
     return F.lit(f"{text}Z").cast("timestamp")
+
+
+def days(first: str, last: str, step: int = 1) -> list[date]:
+    """Every ``step``-th day from ``first`` to ``last``, both included."""
+    start, end = date.fromisoformat(first), date.fromisoformat(last)
+    return [start + timedelta(i) for i in range(0, (end - start).days + 1, step)]

@@ -176,6 +176,28 @@ def with_neighbour(
     return joined.withColumn(name, F.coalesce("_in", "_across")).drop("_in", "_across", "_bucket")
 
 
+def with_next_match(
+    events: DataFrame, key: str, order: Sequence[str], bucket: Column, wanted: Column, name: str
+) -> DataFrame:
+    """Each event with ``name``: the first later event of the same ``key`` for which ``wanted`` holds, as
+    a struct of all its columns, or null if none follows.
+
+    Events must differ in ``key`` and ``order``. As in :func:`with_neighbour`, a window covers one
+    ``(key, bucket)`` only, and a summary with one row per bucket leads on to later ones, so that no
+    task has to hold all events of a busy key. Going backwards in time, the answer is the last match
+    met so far, which takes one pass over a window.
+    """
+    match = F.when(wanted, F.struct(*order, *[c for c in events.columns if c not in (*order, key)]))
+    ev = events.withColumns({"_bucket": bucket, "_match": match}).repartition(key, "_bucket")
+    backwards = [F.desc(c) for c in order]
+    later = Window.partitionBy(key, "_bucket").orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
+    later_buckets = Window.partitionBy(key).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    summary = ev.groupBy(key, "_bucket").agg(F.min("_match").alias("_first"))
+    summary = summary.select(key, "_bucket", F.last("_first", True).over(later_buckets).alias("_across"))
+    joined = ev.withColumn("_in", F.last("_match", True).over(later)).join(summary, [key, "_bucket"])
+    return joined.withColumn(name, F.coalesce("_in", "_across")).drop("_in", "_across", "_bucket", "_match")
+
+
 def hour_bucket(ts: Column) -> Column:
     """Order-preserving hourly slice of a timestamp, for :func:`with_neighbour`."""
     return F.date_trunc("hour", ts)

@@ -89,3 +89,29 @@ def versus_baseline(grouped: DataFrame, n: str, k: str, all_n: str, all_k: str,
         return exact.rounded_quotient(kk * F.lit(f), nn * exact.as_int(g_unscaled), d)
 
     return g, r, diff, ratio
+
+
+def matched_difference(df: DataFrame, churned: Column, features: dict[str, Column], alike: Sequence[str]) -> DataFrame:
+    """``feature, compared, adjusted_uplift``: churn with less churn without each feature, among
+    customers who agree in the ``alike`` columns (null agrees with null).
+
+    This is the Mantel-Haenszel risk difference. Groups that hold both kinds of customer are averaged,
+    weighted by w * v / (w + v) for w customers with and v without the feature, and ``compared`` counts their
+    customers. The difference is null if there is no such group. ``churned`` and the features must not be null.
+    """
+    sums = [F.count(F.lit(1)).alias("n"), F.count_if(churned).alias("k")]
+    for name, has in features.items():
+        sums += [F.count_if(has).alias(f"n_{name}"), F.count_if(has & churned).alias(f"k_{name}")]
+    groups = df.groupBy(*alike).agg(*sums)
+    each = [
+        F.struct(F.lit(name).alias("feature"), F.col(f"n_{name}").alias("w"), F.col(f"k_{name}").alias("kw"))
+        for name in features
+    ]
+    rows = groups.select("n", "k", F.inline(F.array(*each))).withColumn("v", F.col("n") - F.col("w"))
+    both = (F.col("w") > 0) & (F.col("v") > 0)
+    difference = F.col("kw") / F.col("w") - (F.col("k") - F.col("kw")) / F.col("v")
+    weight = F.col("w") * (F.col("v") / F.col("n"))
+    return rows.groupBy("feature").agg(
+        F.coalesce(F.sum(F.when(both, F.col("n"))), F.lit(0)).alias("compared"),
+        (F.sum(F.when(both, difference * weight)) / F.sum(F.when(both, weight))).alias("adjusted_uplift"),
+    )

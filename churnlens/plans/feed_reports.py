@@ -24,6 +24,8 @@ from churnlens.sources import sinks, tables
 from churnlens.streaming import change_streams
 
 MICROS = 1_000_000
+# The change feed covers the time up to here.
+FEED_END = "2026-07-01 00:00:00"
 
 
 def _delay_seconds(start: Column, end: Column) -> Column:
@@ -436,7 +438,8 @@ def _events_of(snapshot: DataFrame, changes: DataFrame, columns: list[str]) -> D
     )
 
 
-def _events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+def customer_events(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """The events of all customers with the given columns of their records."""
     return _events_of(tables.subscribers(spark, data_dir), _changes(spark, data_dir), columns)
 
 
@@ -446,7 +449,7 @@ def monthly_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     A cancellation is an upsert whose Churn matches Yes right after a version that did not;
     a delete ends a customer's sequence.
     """
-    ev = text.normalize(_events(spark, data_dir, ["MonthlyCharges", "Churn"]), ["Churn"])
+    ev = text.normalize(customer_events(spark, data_dir, ["MonthlyCharges", "Churn"]), ["Churn"])
     ev = ev.withColumn("churned", F.coalesce(snap.churned(), F.lit(False)))
     ev = cf.with_neighbour(
         ev, "customerID", ["changed_at", "change_id"], cf.hour_bucket(F.col("changed_at")), "previous", "prev"
@@ -473,7 +476,7 @@ def monthly_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers move between contract types from one version of their record to the next."""
     domains = text.domains_from_table(tables.known_values(spark, data_dir))
-    ev = text.normalize(_events(spark, data_dir, ["Contract"]), ["Contract"], domains)
+    ev = text.normalize(customer_events(spark, data_dir, ["Contract"]), ["Contract"], domains)
     ev = cf.with_neighbour(
         ev, "customerID", ["changed_at", "change_id"], cf.hour_bucket(F.col("changed_at")), "previous", "prev"
     )

@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnlens import schema
 from churnlens.functions import text
+from churnlens.operators import changefeed as cf
 from churnlens.operators import model as churn_model
 from churnlens.operators import rates
+from churnlens.operators.ranking import in_order
 from churnlens.session import new_output_dir, shared_dir
 from churnlens.sources import sinks, tables
 
@@ -73,3 +76,90 @@ def revenue_at_risk(spark: SparkSession, data_dir: str, model_path: str | None =
     canon = text.normalize(subscribers, ["Contract", "Churn"], domains)
     scored = churn_model.score(fitted, canon, keep=["Contract", "Churn", "MonthlyCharges"])
     return revenue_at_risk_of(scored)
+
+
+def _replaced(column: str, old: list[str], new: str) -> tuple[str, Column, Column]:
+    """The column that an offer changes, whether a record qualifies, and the new value."""
+    matches = [text.matches(column, value, schema.CATEGORY_DOMAINS[column]) for value in old]
+    qualifies = F.coalesce(matches[0] if len(matches) == 1 else matches[0] | matches[1], F.lit(False))
+    return column, qualifies, F.lit(new)
+
+
+def offers() -> dict[str, tuple[str, Column, Column]]:
+    """The retention offers by name, and what each changes in a customer's record."""
+    return {
+        "annual_contract": _replaced("Contract", ["Month-to-month"], "One year"),
+        "automatic_payment": _replaced("PaymentMethod", ["Electronic check", "Mailed check"], "Bank transfer (automatic)"),
+        "online_security": _replaced("OnlineSecurity", ["No"], "Yes"),
+        "tech_support": _replaced("TechSupport", ["No"], "Yes"),
+    }
+
+
+def best_offers(fitted: PipelineModel, subscribers: DataFrame) -> DataFrame:
+    """``customerID, churn_score, offer, offer_score``, one row per subscriber.
+
+    A record is scored as it is and once more as each offer would change it. All scores are added to the
+    row itself, so nothing is shuffled. The offer with the lowest score is chosen, ties by name, if it is
+    below the present score and the customer has not cancelled.
+    """
+    scored = churn_model.score(fitted, subscribers, keep=schema.RECORD_COLUMNS).withColumnRenamed("churn_score", "now")
+    done = ["now"]
+    for name, (column, qualifies, new) in offers().items():
+        kept = f"own_{column}"
+        changed = scored.withColumn(kept, F.col(column)).withColumn(column, F.when(qualifies, new).otherwise(F.col(column)))
+        changed = changed.withColumn(f"takes_{name}", F.col(column) != F.col(kept))
+        done += [f"takes_{name}", name]
+        carried = [*schema.RECORD_COLUMNS, kept, *done[:-1]]
+        scored = churn_model.score(fitted, changed, keep=carried).withColumnRenamed("churn_score", name)
+        scored = scored.withColumn(column, F.col(kept)).drop(kept)
+    active = ~F.coalesce(text.matches("Churn", "Yes", schema.CATEGORY_DOMAINS["Churn"]), F.lit(False))
+    options = F.array_compact(F.array(*(
+        F.when(active & F.col(f"takes_{name}") & (F.col(name) < F.col("now")), F.struct(F.col(name).alias("score"), F.lit(name).alias("name")))
+        for name in offers()
+    )))
+    best = F.array_min(options)
+    return scored.select(
+        "customerID", F.col("now").alias("churn_score"), best["name"].alias("offer"), best["score"].alias("offer_score")
+    )
+
+
+def next_best_offer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each active customer the retention offer that most lowers their churn score, by the saved
+    model (trained first if there is none for this snapshot)."""
+    return best_offers(load_or_train(spark, data_dir), tables.subscribers(spark, data_dir))
+
+
+RISK_GROUPS = 10
+
+
+def churn_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each risk group, ten of equal size by churn score, cancelled after the
+    snapshot that the model learned from.
+
+    Customers are sorted by score over many tasks, and each task numbers its own; see
+    :func:`churnlens.operators.ranking.in_order`.
+    """
+    fitted = load_or_train(spark, data_dir)
+    active = ~F.coalesce(text.matches("Churn", "Yes", schema.CATEGORY_DOMAINS["Churn"]), F.lit(False))
+    scores = churn_model.score(fitted, tables.subscribers(spark, data_dir).where(active))
+    placed = in_order(scores, F.desc("churn_score"), "customerID")
+    cancelled = tables.subscriber_changes(spark, data_dir).where(
+        (F.col("op") == F.lit(cf.UPSERT)) & text.matches("Churn", "Yes", schema.CATEGORY_DOMAINS["Churn"])
+    )
+    later = cancelled.select("customerID").distinct().withColumn("later", F.lit(True))
+    n = placed.count()
+    # The first groups are one larger when the customers don't divide evenly.
+    size, extra = divmod(n, RISK_GROUPS)
+    place = F.col("place") - 1
+    wide = (size + 1) * extra
+    group = F.when(place < wide, place / (size + 1)).otherwise(extra + (place - wide) / max(size, 1)).cast("int") + 1
+    rows = placed.join(later, "customerID", "left").withColumn("risk_group", group)
+    groups = rows.groupBy("risk_group").agg(
+        F.count(F.lit(1)).alias("customers"), F.min("churn_score").alias("lowest_score"), F.count_if("later").alias("cancelled")
+    )
+    everyone = groups.agg(F.sum("cancelled").alias("all_cancelled"), F.sum("customers").alias("everyone"))
+    rate = F.col("cancelled") / F.col("customers")
+    overall = F.nullif(F.col("all_cancelled") / F.col("everyone"), F.lit(0.0))
+    return groups.crossJoin(F.broadcast(everyone)).select(
+        "risk_group", "customers", "lowest_score", "cancelled", rate.alias("cancel_rate"), (rate / overall).alias("lift")
+    )

@@ -6,13 +6,16 @@ kind. Text is matched ignoring case and accents, as in :mod:`churnlens.plans.sna
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens import schema
-from churnlens.functions import text
-from churnlens.operators import segments
-from churnlens.plans.snapshot_reports import canonical_subscribers, churned
+from churnlens.functions import bands, exact, text, utc
+from churnlens.operators import changefeed as cf
+from churnlens.operators import drivers, segments, tiers
+from churnlens.operators.uplift import Comparison, matched_difference, versus_rest
+from churnlens.plans.feed_reports import FEED_END, customer_events
+from churnlens.plans.snapshot_reports import UPLIFT_NAMES, canonical_subscribers, churned
 from churnlens.sources import tables
 
 # What a customer is and holds: all columns from gender to PaymentMethod but the tenure.
@@ -26,3 +29,135 @@ def above_average_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     df = canonical_subscribers(spark, data_dir, *TRAITS, "Churn", domains=domains)
     df = df.withColumn("SeniorCitizen", F.col("SeniorCitizen").cast("string"))
     return segments.above_average_sets(df, TRAITS, text.matches("Churn", "Yes"))
+
+
+# Yes-or-no factors of the driver model, and the levels that other columns are compared on. The
+# levels left out (no internet, monthly contract, electronic check) are what the others are measured against.
+YES_FACTORS = ["Partner", "Dependents", "PhoneService", *schema.ADDONS, "PaperlessBilling"]
+LEVEL_FACTORS = {
+    "InternetService": ["DSL", "Fiber optic"],
+    "Contract": ["One year", "Two year"],
+    "PaymentMethod": ["Mailed check", "Bank transfer (automatic)", "Credit card (automatic)"],
+}
+NUMBER_FACTORS = ["tenure", "MonthlyCharges"]
+
+
+def churn_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each factor changes the odds of cancelling when all others stay equal, with the
+    95% interval. Customers without a senior flag, tenure or monthly charge are left out."""
+    columns = ["SeniorCitizen", *YES_FACTORS, *LEVEL_FACTORS, *NUMBER_FACTORS]
+    df = tables.subscribers(spark, data_dir).select("Churn", *columns)
+    df = df.dropna(subset=["SeniorCitizen", *NUMBER_FACTORS])
+    known = schema.CATEGORY_DOMAINS
+    factors = {c: text.flag(c, "Yes", known[c]) for c in YES_FACTORS}
+    factors["SeniorCitizen"] = F.when(F.col("SeniorCitizen") == 1, 1).otherwise(0)
+    factors |= {level: text.flag(c, level, known[c]) for c, levels in LEVEL_FACTORS.items() for level in levels}
+    factors |= {c: F.col(c) for c in NUMBER_FACTORS}
+    return drivers.odds_ratios(df, text.flag("Churn", "Yes", known["Churn"]), factors)
+
+
+def adjusted_addon_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn with and without each add-on, compared as a whole and only among customers alike in
+    contract, internet type, price and tenure."""
+    domains = text.domains_from_table(tables.known_values(spark, data_dir))
+    alike = ["Contract", "InternetService"]
+    numbers = ["MonthlyCharges", "tenure"]
+    df = canonical_subscribers(spark, data_dir, *alike, *numbers, *schema.ADDONS, "Churn", domains=domains)
+    df = df.withColumns({
+        "price_band": bands.PRICE_BANDS.column("MonthlyCharges"),
+        "tenure_band": bands.TENURE_BANDS.column("tenure"),
+        **{c: F.coalesce(text.matches(c, "Yes", schema.CATEGORY_DOMAINS[c]), F.lit(False)) for c in [*schema.ADDONS, "Churn"]},
+    })
+    addons = {a: F.col(a) for a in schema.ADDONS}
+    plain = versus_rest(df, F.col("Churn"), [Comparison(a, c) for a, c in addons.items()], UPLIFT_NAMES)
+    adjusted = matched_difference(df, F.col("Churn"), addons, [*alike, "price_band", "tenure_band"])
+    return plain.join(adjusted, "feature").select("feature", "users_with", "uplift", "compared", "adjusted_uplift")
+
+
+def best_price_tenure_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two limits on monthly charge, and on tenure, that best part customers who cancel from those
+    who stay, with the churn of the three tiers they make."""
+    df = canonical_subscribers(spark, data_dir, "MonthlyCharges", "tenure", "Churn")
+    parts = [tiers.best_tiers(df, c, F.coalesce(churned(), F.lit(False))) for c in ("MonthlyCharges", "tenure")]
+    return parts[0].union(parts[1])
+
+
+def cancellations_after_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the customers whose monthly bill rose, fell or stayed the same with an update of their
+    record, how many cancelled within 90 days.
+
+    A customer counts once for each kind of update. Updates in the last 90 days of the feed are left out, as their outcome is
+    not known yet. A delete ends a customer's sequence of records.
+    """
+    ev = customer_events(spark, data_dir, ["MonthlyCharges", "Churn"])
+    cancelled = F.coalesce(text.matches("Churn", "Yes", schema.CATEGORY_DOMAINS["Churn"]), F.lit(False))
+    ev = ev.withColumn("cancelled", cancelled).drop("Churn")
+    order, hour = ["changed_at", "change_id"], cf.hour_bucket(F.col("changed_at"))
+    ev = cf.with_neighbour(ev, "customerID", order, hour, "previous", "prev")
+    before, after = F.col("prev.MonthlyCharges"), F.col("MonthlyCharges")
+    is_upsert = F.col("op") == F.lit(cf.UPSERT)
+    updated = (
+        is_upsert & ~F.col("cancelled") & (F.col("prev.op") == F.lit(cf.UPSERT)) & ~F.col("prev.cancelled")
+        & before.isNotNull() & after.isNotNull()
+    )
+    kind = F.when(after > before, "rise").when(after < before, "fall").otherwise("same")
+    known = F.col("changed_at") <= utc.instant(FEED_END) - F.expr("INTERVAL 90 DAYS")
+    ev = ev.withColumn("direction", F.when(updated & known, kind)).drop("prev", "MonthlyCharges")
+    ends = (is_upsert & F.col("cancelled")) | (F.col("op") == F.lit(cf.DELETE))
+    ev = cf.with_next_match(ev.where(ends | F.col("direction").isNotNull()), "customerID", order, hour, ends, "end")
+    micros = F.unix_micros("end.changed_at") - F.unix_micros("changed_at")
+    followed = F.col("end.cancelled") & (micros <= 90 * 24 * 3600 * 1_000_000)
+    customers = ev.where("direction is not null").groupBy("direction", "customerID").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.coalesce(followed, F.lit(False))).alias("gone")
+    )
+    out = customers.groupBy("direction").agg(
+        F.sum("n").alias("bill_updates"), F.count(F.lit(1)).alias("customers"), F.count_if("gone").alias("cancelled")
+    )
+    return out.withColumn("cancel_rate", exact.percent(F.col("cancelled"), F.col("customers")))
+
+
+# The Mondays at which weekly states are taken; the last one only closes the week before it.
+MONDAYS = [f"{d:%Y-%m-%d} 00:00:00" for d in utc.days("2026-01-05", "2026-06-29", 7)]
+# Weekly cancellations may exceed their expectation by this many standard deviations before they count,
+# and the excess must add up to this many for an alarm.
+SLACK, ALARM_LEVEL = 0.5, 5.0
+
+
+def weekly_churn_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cancellations per contract type against what earlier weeks lead one to expect, with an
+    alarm while their running excess (a one-sided CUSUM) is high.
+
+    Customers count under the contract they had when the week began.
+    """
+    domains = text.domains_from_table(tables.known_values(spark, data_dir))
+    columns = ["Contract", "Churn"]
+    snapshot = tables.subscribers(spark, data_dir).select("customerID", *columns)
+    changes = tables.subscriber_changes(spark, data_dir).select("change_id", "customerID", "op", "changed_at", *columns)
+    states = cf.states_of(snapshot, changes, MONDAYS, columns)
+    at = []
+    for i in range(len(MONDAYS)):
+        present = F.coalesce(F.col(f"s{i}.op") == F.lit(cf.UPSERT), F.lit(False))
+        gone = F.coalesce(text.matches(F.col(f"s{i}.rec.Churn"), "Yes", schema.CATEGORY_DOMAINS["Churn"]), F.lit(False))
+        at.append(F.struct(present.alias("present"), gone.alias("gone"), F.col(f"s{i}.rec.Contract").alias("Contract")).alias(f"t{i}"))
+    weeks = [
+        F.when(F.col(f"t{i}.present") & ~F.col(f"t{i}.gone"), F.struct(
+            F.lit(MONDAYS[i][:10]).cast("date").alias("week"), F.col(f"t{i}.Contract").alias("Contract"),
+            (F.col(f"t{i + 1}.present") & F.col(f"t{i + 1}.gone")).alias("cancelled"),
+        ))
+        for i in range(len(MONDAYS) - 1)
+    ]
+    rows = text.normalize(states.select(*at).select(F.inline(F.array_compact(F.array(*weeks)))), ["Contract"], domains)
+    counts = rows.groupBy("Contract", "week").agg(F.count(F.lit(1)).alias("active"), F.count_if("cancelled").alias("cancelled"))
+    earlier = Window.partitionBy("Contract").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("p", F.sum("cancelled").over(earlier) / F.sum("active").over(earlier))
+    expected = F.col("active") * F.col("p")
+    spread = F.sqrt(expected * (1 - F.col("p")))
+    step = F.when((F.col("p") > 0) & (F.col("p") < 1), (F.col("cancelled") - expected) / spread - SLACK)
+    # At most one row per week goes into a contract's list.
+    week = F.struct("week", "active", "cancelled", expected.alias("expected"), step.alias("step"))
+    so_far = lambda weeks: F.aggregate(weeks, F.lit(0.0), lambda total, w: F.greatest(F.lit(0.0), total + F.coalesce(w["step"], F.lit(0.0))))
+    listed = counts.groupBy("Contract").agg(F.sort_array(F.collect_list(week)).alias("weeks"))
+    cusums = F.transform("weeks", lambda w, i: F.struct(w.alias("w"), so_far(F.slice("weeks", F.lit(1), i + 1)).alias("cusum")))
+    return listed.select("Contract", F.inline(cusums)).select(
+        "w.week", "Contract", "w.active", "w.cancelled", "w.expected", "cusum", (F.col("cusum") > ALARM_LEVEL).alias("alarm")
+    )
