@@ -9,7 +9,6 @@ Jobs that keep a table write it under the session's shared folder and return it
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from churnlens.operators import rates
 from churnlens.plans import snapshot_reports as snap
 from churnlens.session import new_output_dir, table_dir
 from churnlens.sources import sinks, tables
+from churnlens.sources.growing_tables import GrowingTable
 from churnlens.streaming import change_streams
 
 MICROS = 1_000_000
@@ -191,35 +191,6 @@ def cf_meta() -> list[str]:
     return ["change_id", "customerID", "op", "changed_at", "received_at"]
 
 
-def _feed_end(changes: DataFrame) -> tuple[int, int]:
-    """The last arrival time of ``changes`` in microseconds, and how many rows arrived then."""
-    last = changes.agg(F.unix_micros(F.max("received_at"))).first()[0]
-    return last or 0, changes.where(F.col("received_at") == F.timestamp_micros(F.lit(last))).count()
-
-
-def merge_arrivals(
-    spark: SparkSession, root: str, changes: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]
-) -> DataFrame:
-    """Bring the table at ``root`` up to date with a feed that has grown; return it.
-
-    ``merge`` gets the stored table (None at first) and the changes that arrived since it was
-    written, and returns the new table, stored as the next version. Every row carries the end of
-    the feed it was made from, so a run without new arrivals writes nothing. Changes that
-    arrived in the very last microsecond are merged again, which must not matter to ``merge``.
-    """
-    latest = sinks.latest_version(spark, root)
-    stored = None if latest is None else spark.read.parquet(sinks.version_path(root, latest))
-    seen = None if stored is None else stored.select("feed_end", "feed_end_rows").first()
-    if seen is not None:
-        changes = changes.where(F.col("received_at") >= F.timestamp_micros(F.lit(seen[0])))
-    end = _feed_end(changes)
-    if seen is not None and end == tuple(seen):
-        return stored
-    marks = {"feed_end": F.lit(end[0]).cast("bigint"), "feed_end_rows": F.lit(end[1]).cast("bigint")}
-    merged = merge(stored if seen is not None else None, changes).withColumns(marks)
-    return spark.read.schema(merged.schema).parquet(sinks.write_version(merged, root, sinks.next_version(spark, root)))
-
-
 def _snapshot_table_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Where ``job`` keeps the table that starts from the present snapshot of ``data_dir``."""
     return os.path.join(table_dir(spark, job, data_dir), tables.snapshot_state(spark, data_dir))
@@ -227,14 +198,19 @@ def _snapshot_table_dir(spark: SparkSession, job: str, data_dir: str) -> str:
 
 def merge_subscriber_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current-state table: the stored snapshot with all changes merged into it. A run
-    merges the changes that arrived since the last one."""
+    merges the feed files that no earlier run has read, in whatever order they land."""
+
+    def first(changes: DataFrame) -> DataFrame:
+        return change_streams.merge_batch(change_streams.initial_state(tables.subscribers(spark, data_dir)), changes)
 
-    def merge(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
-        start = stored if stored is not None else change_streams.initial_state(tables.subscribers(spark, data_dir))
-        return change_streams.merge_batch(start, arrived)
+    def delta(present: DataFrame, arrived: DataFrame) -> DataFrame:
+        return change_streams.decisive(change_streams.state_rows(arrived))
 
-    root = _snapshot_table_dir(spark, "current_state", data_dir)
-    return change_streams.current_view(merge_arrivals(spark, root, _changes(spark, data_dir), merge))
+    def fold(rows: DataFrame) -> DataFrame:
+        return change_streams.decisive(change_streams.packed(rows))
+
+    table = GrowingTable(spark, _snapshot_table_dir(spark, "current_state", data_dir), fold)
+    return change_streams.current_view(table.update(tables.read_table(spark, data_dir, "subscriber_changes"), first, delta))
 
 
 def current_churn_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,30 +484,40 @@ def with_valid_to(events: DataFrame) -> DataFrame:
     return nxt.withColumn("valid_to", F.col("nxt.changed_at")).drop("nxt")
 
 
-def merge_history(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """``stored`` events with ``valid_to``, and the ``arrived`` ones put in their places. Only the
-    events of customers with an arrival are ordered anew."""
+def changed_spans(history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The ``arrived`` events with ``valid_to``, and the events of ``history`` whose ``valid_to`` they change.
+
+    Only the events of customers with an arrival are ordered anew.
+    """
     touched = arrived.select("customerID").distinct()
-    known = stored.join(touched, "customerID", "left_semi").select(*arrived.columns)
-    rest = stored.join(touched, "customerID", "left_anti").select(*arrived.columns, "valid_to")
-    return rest.unionByName(with_valid_to(known.unionByName(arrived)))
+    known = history.join(touched, "customerID", "left_semi")
+    spans = with_valid_to(known.select(*arrived.columns).unionByName(arrived))
+    place = ["customerID", "src", "changed_at", "change_id"]
+    same = [spans[c].eqNullSafe(known[c]) for c in [*place, "valid_to"]]
+    return spans.join(known, same, "left_anti")
+
+
+def earliest_ends(rows: DataFrame) -> DataFrame:
+    """Each event once, with the earliest of its ends: a version's span only ever gets shorter."""
+    return rows.groupBy(*[c for c in rows.columns if c != "valid_to"]).agg(F.min("valid_to").alias("valid_to"))
 
 
 def change_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the slowly changing history: every version of each customer's record with the span
-    it was valid. A run merges the changes that arrived since the last one.
+    it was valid. A run merges the feed files that no earlier run has read, in whatever order they land.
 
     The stored table also holds the deletes, because a late version may end at one.
     """
+    snapshot = tables.subscribers(spark, data_dir)
+
+    def first(changes: DataFrame) -> DataFrame:
+        return with_valid_to(_events_of(snapshot, changes, HISTORY_COLUMNS))
 
-    def merge(stored: DataFrame | None, arrived: DataFrame) -> DataFrame:
-        snapshot = tables.subscribers(spark, data_dir)
-        if stored is None:
-            return with_valid_to(_events_of(snapshot, arrived, HISTORY_COLUMNS))
-        return merge_history(stored, _events_of(snapshot.limit(0), arrived, HISTORY_COLUMNS))
+    def delta(present: DataFrame, arrived: DataFrame) -> DataFrame:
+        return changed_spans(present, _events_of(snapshot.limit(0), arrived, HISTORY_COLUMNS))
 
-    root = _snapshot_table_dir(spark, "change_history", data_dir)
-    history = merge_arrivals(spark, root, _changes(spark, data_dir), merge)
+    table = GrowingTable(spark, _snapshot_table_dir(spark, "change_history", data_dir), earliest_ends)
+    history = table.update(tables.read_table(spark, data_dir, "subscriber_changes"), first, delta)
     return history.where(F.col("op") == F.lit(cf.UPSERT)).select(
         "customerID",
         "change_id",

@@ -21,14 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+# What tells the files of a table, and later states of the same file, apart.
+FILE_STATE = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+
+
 def snapshot_state(spark: SparkSession, data_dir: str) -> str:
     """A name for the present content of the snapshot's files.
 
     It follows their paths, sizes and modification times, so what was made from a snapshot is
     not taken for the work of a later one.
     """
-    parts = [f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")]
-    files = read_table(spark, data_dir, "subscribers").select(*parts).distinct()
+    files = read_table(spark, data_dir, "subscribers").select(*FILE_STATE).distinct()
     state = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
     return "_".join(map(str, state))
 

@@ -58,7 +58,7 @@ def initial_state(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _state_rows(changes: DataFrame) -> DataFrame:
+def state_rows(changes: DataFrame) -> DataFrame:
     """Valid changes in state form: key, ``STATE_META`` and a ``rec`` struct."""
     cols = schema.RECORD_COLUMNS
     return changes.where(F.col("op").isin(cf.VALID_OPS)).select(
@@ -71,10 +71,10 @@ def _state_rows(changes: DataFrame) -> DataFrame:
     )
 
 
-def _fold(state: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per customer, the decisive row among ``state`` and ``incoming`` (both in state form)."""
+def decisive(packed: DataFrame) -> DataFrame:
+    """Per customer, the decisive row among state rows with a ``rec`` struct, in plain columns."""
     cols = schema.RECORD_COLUMNS
-    last = state.unionByName(incoming).groupBy("customerID").agg(cf.latest_struct().alias("last"))
+    last = packed.groupBy("customerID").agg(cf.latest_struct().alias("last"))
     return last.select(
         "customerID",
         *[F.col(f"last.{m}").alias(m) for m in STATE_META],
@@ -82,7 +82,8 @@ def _fold(state: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _packed(state: DataFrame) -> DataFrame:
+def packed(state: DataFrame) -> DataFrame:
+    """State rows with their record in a ``rec`` struct."""
     return state.select(
         "customerID", *STATE_META, F.struct(*[F.col(c) for c in schema.RECORD_COLUMNS]).alias("rec")
     )
@@ -90,7 +91,7 @@ def _packed(state: DataFrame) -> DataFrame:
 
 def merge_batch(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply a batch of changes to a state table; keeps tombstones and change times."""
-    return _fold(_packed(state), _state_rows(changes))
+    return decisive(packed(state).unionByName(state_rows(changes)))
 
 
 def current_view(state: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def state_through(
     deltas = deltas.where(F.col("batch") >= F.lit(base_version))
     if bound is not None:
         deltas = deltas.where(F.col("batch") < F.lit(bound))
-    return _fold(_packed(base), deltas.drop("batch"))
+    return decisive(packed(base).unionByName(deltas.drop("batch")))
 
 
 def read_current_state(spark: SparkSession, state_root: str) -> DataFrame:
@@ -152,7 +153,7 @@ def start_current_state_stream(
         sinks.write_version(initial_state(snapshot), _base_root(state_root), 0)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = _state_rows(batch)
+        delta = state_rows(batch)
         delta.write.mode("overwrite").parquet(os.path.join(_delta_root(state_root), f"batch={batch_id}"))
         if (batch_id + 1) % compact_every == 0:
             folded = state_through(spark, state_root, batch_id, from_older_base=True)

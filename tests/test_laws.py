@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnlens.plans import feed_reports, model_jobs, snapshot_reports
 from churnlens.session import new_output_dir
-from churnlens.sources import tables
+from churnlens.sources import growing_tables, tables
 
 from duck_views import duck_for
 
@@ -166,3 +166,38 @@ def test_tables_merged_in_steps_equal_one_merge(spark, sf_tiny, tmp_path, job):
         part.write.mode("append").parquet(path)
         got = job(spark, str(tmp_path)).collect()
     assert sorted(map(str, got)) == sorted(map(str, job(spark, sf_tiny).collect()))
+
+
+@pytest.mark.parametrize("job", [feed_reports.merge_subscriber_changes, feed_reports.change_history_versions])
+def test_files_that_land_late_are_merged(spark, sf_tiny, tmp_path, monkeypatch, job):
+    """The feed lands in parts that ignore every time in it; deltas are folded on the way."""
+    monkeypatch.setattr(growing_tables, "COMPACT_EVERY", 2)
+    tables.subscribers(spark, sf_tiny).write.parquet(str(tmp_path / "subscribers.parquet"))
+    feed, path = tables.subscriber_changes(spark, sf_tiny), str(tmp_path / "subscriber_changes.parquet")
+    part = F.pmod(F.xxhash64("change_id", "customerID"), F.lit(20))
+    shares = [part < 10, part == 10, (part > 10) & (part < 13), part == 13, part > 13]
+    for share in shares:
+        feed.where(share).write.mode("append").parquet(path)
+        got = job(spark, str(tmp_path)).collect()
+    assert sorted(map(str, got)) == sorted(map(str, job(spark, sf_tiny).collect()))
+
+
+def test_an_update_writes_only_what_changed(spark, tmp_path):
+    source, root = str(tmp_path / "source"), str(tmp_path / "table")
+    fold = lambda rows: rows.groupBy("k").agg(F.max("v").alias("v"))
+    table = growing_tables.GrowingTable(spark, root, fold)
+
+    def update() -> dict:
+        found = table.update(spark.read.parquet(source), fold, lambda present, arrived: fold(arrived))
+        return {r.k: r.v for r in found.collect()}
+
+    written = lambda: sorted(str(f.relative_to(root)) for f in (tmp_path / "table").rglob("*.parquet"))
+    spark.range(100).selectExpr("id AS k", "1 AS v").write.parquet(source)
+    assert update() == {k: 1 for k in range(100)}
+    before = written()
+    assert update() == {k: 1 for k in range(100)} and written() == before
+    spark.range(2).selectExpr("id AS k", "5 AS v").write.mode("append").parquet(source)
+    assert update() == {k: 5 if k < 2 else 1 for k in range(100)}
+    new = [f for f in written() if f not in before]
+    assert {f.partition("/")[0] for f in new} == {"delta", "files"}
+    assert spark.read.parquet(f"{root}/delta").count() == 2
