@@ -2,10 +2,13 @@
 
 Texts are cut where a rolling hash of the last few bytes hits a target, so equal passages are
 cut alike wherever they stand, and each distinct chunk of a batch is encoded once. A cut may
-fall inside a word, where ids depend on both sides. Such a join is repaired by encoding a
-window around it. The window grows until each end is an anchor: a single space between two
-visible characters. The tokenizer always starts a new word there, so ids found on either side
-of an anchor agree exactly with those of the whole text.
+fall inside a word, where ids depend on both sides. Each cut is therefore widened to the nearest
+anchors around it: single spaces between two visible characters, where the tokenizer always starts
+a new word. What lies between the anchors is a chunk of its own, so ids on either side agree exactly with those of the
+whole text.
+
+By default cuts are so close that nearly every chunk is a word. Longer chunks share whole passages, but
+fewer of them repeat within a batch, and encoding takes longer.
 """
 
 from __future__ import annotations

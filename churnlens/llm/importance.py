@@ -19,11 +19,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.arrow_text import slices, texts_of, utf8_bytes
 from churnlens.llm.word_bytes import LETTERS, word_table, words_of
+from churnlens.operators.ranking import in_order
 from churnlens.sources.working_tables import WorkingTables
 
 BUCKETS = 10_000
@@ -182,21 +183,6 @@ def gumbel(seed: int, doc_id: Column) -> Column:
     return F.floor(-SCALE * F.log(-F.log(even)))
 
 
-def in_order(tables: WorkingTables, rows: DataFrame, *order) -> DataFrame:
-    """``rows`` with their ``place`` in ``order``, from 1.
-
-    Rows are sorted over many tasks and numbered within each; a task's first number follows from how
-    many rows the tasks before it have.
-    """
-    inner = F.monotonically_increasing_id()  # the task in the upper bits, the row in the lower 33
-    rows = tables.store(rows.orderBy(*order).withColumn("at", inner))
-    task = F.shiftright("at", 33)
-    counts = rows.groupBy(task.alias("task")).count()
-    before = F.sum("count").over(Window.orderBy("task")) - F.col("count")
-    rows = rows.withColumn("task", task).join(F.broadcast(counts.select("task", before.alias("before"))), "task")
-    return rows.withColumn("place", F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1) + 1).drop("at", "task", "before")
-
-
 def resample(
     docs: DataFrame,
     target: DataFrame,
@@ -223,6 +209,6 @@ def resample(
     weighed = weigh(rows, gain, most_words).withColumn("score", F.col("weight") + gumbel(seed, F.col("doc_id")))
     weighed = tables.store(weighed.withColumn("fit", F.col("n_words") >= least_words))
     drawn = weighed.where("fit").count() * percent // 100
-    placed = in_order(tables, weighed, F.desc("fit"), F.desc("score"), "doc_id")
+    placed = in_order(weighed, F.desc("fit"), F.desc("score"), "doc_id")
     rank = F.when(F.col("fit") & (F.col("place") <= drawn), F.col("place"))
     return placed.select("doc_id", "n_features", "weight", "score", rank.cast("long").alias("rank"))

@@ -14,11 +14,14 @@ def fold(id_column: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def sample_limit(rows: int, max_rows: int) -> int:
+    """Rows whose signed 64-bit hash is at most this make up a share of ``max_rows`` out of ``rows``."""
+    return (min(max_rows, rows) << 64) // max(rows, 1) - (1 << 63) - 1 if rows else (1 << 63) - 1
+
+
 def bounded_sample(rows: DataFrame, id_column: str, max_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """All of ``rows``, or about ``max_rows`` of them picked evenly by a hash of their id."""
-    share = max_rows / max(max_rows, rows.count())
-    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(id_column)), F.lit(1_000_000))
-    return rows.where(place < int(share * 1_000_000))
+    return rows.where(F.xxhash64(F.lit("sample"), F.col(id_column)) <= sample_limit(rows.count(), max_rows))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

@@ -23,8 +23,8 @@ from churnlens.llm.labelled import MAX_FIT_ROWS, bounded_sample
 from churnlens.sources.working_tables import WorkingTables
 
 PROFILE_SIZE = 400
-# N-grams are counted over this many bytes of text at a time; their codes take 24 times that.
-COUNTED_BYTES = 1 << 20
+# N-grams are counted over this many bytes or characters at a time; their codes take 24 times that.
+COUNTED_BYTES = COUNTED_CHARACTERS = 1 << 20
 UNKNOWN = "und"
 # A character takes 21 bits; these marks, above all characters, stand before shorter n-grams.
 CHARACTER_BITS = 21
@@ -34,24 +34,49 @@ PAIR, SINGLE = (1 << 21) - 1, (1 << 21) - 2
 @cache
 def letters() -> np.ndarray:
     """By code point: the character if it is a letter, else 0, which stands for a word's edge."""
-    return np.array([i if chr(i).isalpha() else 0 for i in range(0x110000)], np.int64)
+    return np.array([i if chr(i).isalpha() else 0 for i in range(0x110000)], np.int32)
 
 
-def ngrams(text: str) -> np.ndarray:
-    """Codes of all n-grams of one to three characters; any run of other characters is one edge."""
+def characters(text: str) -> np.ndarray:
+    """The text's letters in lower case; any run of other characters, and either end, is one 0."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
-    c = np.concatenate([[0], letters()[points], [0]])
-    c = c[np.concatenate([[True], (c[1:] != 0) | (c[:-1] != 0)])]
+    c = np.zeros(len(points) + 2, np.int32)
+    np.take(letters(), points, out=c[1:-1])
+    kept = c != 0
+    kept[1:] |= kept[:-1].copy()
+    kept[0] = True
+    return c[kept]
+
+
+def ngrams(c: np.ndarray, begin: int = 0, end: int | None = None) -> np.ndarray:
+    """Codes of the n-grams of one to three characters that start at ``begin`` up to ``end``."""
+    size = len(c[begin:end])
+    c = c[begin : begin + size + 2].astype(np.int64)
     pairs = c[:-1] << CHARACTER_BITS | c[1:]
     triples = pairs[:-1] << CHARACTER_BITS | c[2:]
+    single = c[:size]
     return np.concatenate(
-        [triples, pairs | PAIR << 2 * CHARACTER_BITS, c[c > 0] | SINGLE << 2 * CHARACTER_BITS]
+        [triples, pairs[:size] | PAIR << 2 * CHARACTER_BITS, single[single > 0] | SINGLE << 2 * CHARACTER_BITS]
     )
 
 
+def counted(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The text's n-grams, sorted by code, and how often each occurs; long texts are counted in blocks."""
+    c = characters(text)
+    codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for begin in range(0, len(c), COUNTED_CHARACTERS):
+        found = np.unique(ngrams(c, begin, begin + COUNTED_CHARACTERS), return_counts=True)
+        if not begin:
+            codes, counts = found
+            continue
+        codes, at = np.unique(np.concatenate([codes, found[0]]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([counts, found[1]])).astype(np.int64)
+    return codes, counts
+
+
 def ranked(text: str, size: int) -> np.ndarray:
     """The text's most frequent n-grams in order; of equally frequent ones, the smaller code first."""
-    codes, counts = np.unique(ngrams(text), return_counts=True)
+    codes, counts = counted(text)
     return codes[np.argsort(-counts, kind="stable")[:size]]
 
 
@@ -69,8 +94,9 @@ class LanguageModel:
         own = ranked(text, self.size)
         at = np.minimum(np.searchsorted(self.codes, own), len(self.codes) - 1)
         known = self.codes[at] == own
-        apart = np.abs(self.ranks[at[known]] - np.flatnonzero(known)[:, None]).sum(axis=0)
-        return (np.minimum(apart, known.sum() * self.size) + (~known).sum() * self.size) / (len(own) * self.size)
+        ranks = self.ranks[at[known]]
+        apart = np.where(ranks < self.size, np.abs(ranks - np.flatnonzero(known)[:, None]), self.size).sum(axis=0)
+        return (apart + (~known).sum() * self.size) / (len(own) * self.size)
 
     def identify(self, text: str | None) -> tuple[str, float, float]:
         """The nearest language, how clearly it beats the next, and how well its profile fits."""
@@ -96,9 +122,9 @@ def fit_languages(docs: DataFrame, max_rows: int = MAX_FIT_ROWS, size: int = PRO
         for batch in slices(batches, "text", COUNTED_BYTES):
             found = defaultdict(list)
             for lang, text in zip(batch.column("lang").to_pylist(), texts_of(batch, "text").to_pylist()):
-                found[lang].append(ngrams(text))
-            for lang, codes in found.items():
-                codes, counts = np.unique(np.concatenate(codes), return_counts=True)
+                found[lang].append(counted(text))
+            for lang, parts in found.items():
+                codes, counts = map(np.concatenate, zip(*parts))
                 columns = [pa.array([lang] * len(codes)), pa.array(codes), pa.array(counts)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "code", "n"])
 

@@ -25,7 +25,8 @@ PIVOTS = 256
 # A vector is posted under this many of its nearest pivots.
 PLACES = 32
 SHARD_ROWS = 8192
-# This share of a shard's distinct vectors is ranked exactly, whatever the shard's size.
+# This share of a shard's distinct vectors is ranked exactly, whatever the shard's size. With 1.0 no
+# neighbour is missed.
 CANDIDATE_SHARE = 0.75
 
 
@@ -106,14 +107,17 @@ def nearest_neighbours(
     pivots: int = PIVOTS,
     places: int = PLACES,
     shard_rows: int = SHARD_ROWS,
+    candidate_share: float = CANDIDATE_SHARE,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` nearest found for every row that ``is_query``.
 
     Candidates are all rows but those with the query's own id. Nearness is the inner product in
     double precision, ties go to the smaller id. Vectors that are null, zero, not finite or not of
     the most frequent length take no part, nor do rows without an id. Rows that repeat an
-    id are searched and found like others. With ``k`` candidates or fewer, all are returned. An
-    empty table gives an empty result.
+    id are found like others. Rows that repeat both id and vector ask once; different vectors with one id
+    are separate queries with ranks of their own. With ``k`` candidates or fewer, all are returned. A
+    ``candidate_share`` of 1.0 ranks every vector exactly and gives the true neighbours. An empty
+    table gives an empty result.
     """
     vector = F.col(vector_column).cast("array<double>")
     rows = vectors.where(usable(vector) & F.col(id_column).isNotNull()).select(
@@ -147,24 +151,25 @@ def nearest_neighbours(
                         parts.append(found)
                         continue
                     index = index or Shard(np.concatenate(ids), np.concatenate(parts), base, places)
-                    candidates = math.ceil(CANDIDATE_SHARE * len(index.vectors))
+                    candidates = math.ceil(candidate_share * len(index.vectors))
                     hits = [*index.search(found, found_ids, candidates, k)]
                     counts = [len(x) for x, _ in hits]
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array(np.repeat(found_ids, counts)),
+                            part.column("query").take(pa.array(np.repeat(np.arange(len(hits)), counts))),
                             pa.array(np.concatenate([x for x, _ in hits])),
                             pa.array(np.concatenate([s for _, s in hits])),
                         ],
-                        ["query_id", "vec_id", "score"],
+                        ["query_id", "query", "vec_id", "score"],
                     )
 
     posted = rows.select(F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), F.lit(False).alias("asks"), "id", "vector")
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")).alias("shard")
-    asked = rows.where("asks").select(every_shard, F.lit(True).alias("asks"), "id", "vector")
-    dealt = posted.union(asked).repartition("shard").sortWithinPartitions("shard", "asks", "id")
-    found = dealt.mapInArrow(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    asked = rows.where("asks").dropDuplicates(["id", "vector"]).select(every_shard, F.lit(True).alias("asks"), "id", "vector")
+    dealt = posted.union(asked).withColumn("query", F.when(F.col("asks"), F.xxhash64("vector"))).repartition("shard").sortWithinPartitions("shard", "asks", "id")
+    found = dealt.mapInArrow(search, "query_id long, query long, vec_id long, score double")
+    order = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"
     )

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import os
 import random
-from collections import defaultdict
+import time
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnlens.llm import chunked_bpe, exact_dedup, language, main_text, packing, permutation_index
+from churnlens.llm import labelled as labelled_rows
 from churnlens.llm import quality, simhash, toxicity, warc
 from churnlens.llm.executors import ship_library
 
@@ -169,6 +171,32 @@ def test_main_text_keeps_the_article_only():
     assert main_text.main_text("<p>a<p>b<br>c") == "a b c"
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="post no-sidebar">', '<div class="entry has-comments">', '<div class="story share-enabled">',
+    '<div class="form-page">', '<form id="aspnetForm"><div>', '<div class="sidebar"><div>',
+])
+def test_a_word_in_a_wrapper_does_not_drop_the_article(wrapper):
+    article = "<h1>A title</h1><p>A first paragraph, with a comma.</p><p>A second one; it goes on for a while. Yes.</p>"
+    readers = '<div class="comments"><p>I say no.</p><p>Me too.</p></div>'
+    found = main_text.main_text(f"<body><nav>Home</nav>{wrapper}{article}</div></div></form>{readers}</body>")
+    assert found == "A title A first paragraph, with a comma. A second one; it goes on for a while. Yes."
+
+
+def test_ratios_leave_out_unmarked_link_lists(monkeypatch):
+    links = "".join(f"<li><a>Link {i}</a></li>" for i in range(12))
+    page = f"<div class=a1><ul>{links}</ul></div><div class=b2><p>{'A long paragraph, with words. ' * 9}</p><p>{'And more, too. ' * 9}</p></div>"
+    assert "Link" not in main_text.main_text(page)
+    monkeypatch.setattr(main_text, "content_paths", lambda runs: {path for path, _ in runs})
+    assert "Link" in main_text.main_text(page)
+
+
+@pytest.mark.parametrize("markup", ["<div>", "<b>x", "<div><li></li>", "<i></div>"])
+def test_time_does_not_grow_with_the_depth_of_a_page(markup):
+    start = time.process_time()
+    main_text.main_text(markup * 50_000)
+    assert time.process_time() - start < 10
+
+
 def test_main_text_of_odd_pages(spark):
     ship_library(spark)
     pages = spark.createDataFrame([(1, None, None), (None, "u", PAGE), (2, "u", "<div><p>" * 50)], "page_id long, url string, html string")
@@ -194,6 +222,36 @@ def test_language_of_held_out_texts(spark, empty):
     assert nothing.identify("text")[0] == "und"
 
 
+def test_language_distance_equals_a_plain_calculation(monkeypatch):
+    monkeypatch.setattr(language, "COUNTED_CHARACTERS", 7)
+    rng = random.Random(5)
+    texts = [sentences(rng, "wasser  Haus, und the thing é1a x", n) for n in (1, 5, 60)]
+
+    def grams(text: str) -> list[str]:
+        c = "".join(x if x.isalpha() else " " for x in f" {text.lower()} ")
+        c = " " + " ".join(c.split()) + " "
+        found = Counter(c[i : i + n] for n in (1, 2, 3) for i in range(len(c) - n + 1) if c[i : i + n] != " ")
+        code = lambda g: sum((0 if x == " " else ord(x)) << 21 * (len(g) - 1 - i) for i, x in enumerate(g)) | {1: language.SINGLE << 42, 2: language.PAIR << 42, 3: 0}[len(g)]
+        return [code(g) for g in sorted(found, key=lambda g: (-found[g], code(g)))][:20]
+
+    profiles = [grams(texts[2]), grams(texts[1])]
+    codes = np.unique(np.concatenate(profiles))
+    ranks = np.full((len(codes), 2), 20)
+    for i, own in enumerate(profiles):
+        ranks[np.searchsorted(codes, own), i] = np.arange(len(own))
+    model = language.LanguageModel(["a", "b"], codes, ranks, 20)
+    for text in texts:
+        own = grams(text)
+        want = [sum(abs(p.index(g) - i) if g in p else 20 for i, g in enumerate(own)) / (20 * len(own)) for p in profiles]
+        assert np.allclose(model.distances(text), want)
+
+
+@pytest.mark.parametrize("rows", [0, 10, 20_000, 20_001, 10**12])
+def test_the_fitting_sample_has_its_share_at_any_size(rows):
+    share = (labelled_rows.sample_limit(rows, 20_000) + (1 << 63) + 1) / 2**64
+    assert share == pytest.approx(min(1, 20_000 / max(rows, 1)), rel=1e-9)
+
+
 def labelled(spark, texts: list[tuple[str, int]]):
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
     return docs, spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id long, label int")
@@ -302,6 +360,21 @@ def test_copies_of_a_vector_take_no_places_from_nearer_ones(spark):
         assert [r.vec_id for r in found] == [i for i in order if i != query][:k]
 
 
+def test_repeated_queries_and_an_exact_search(spark):
+    ship_library(spark)
+    x = np.random.default_rng(12).normal(size=(600, 48))
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    vectors = spark.createDataFrame(rows + rows[:1], "vec_id long, embedding array<double>")
+    found = permutation_index.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, shard_rows=200, candidate_share=1.0)
+    own = defaultdict(list)
+    for r in sorted(found.collect(), key=lambda r: r["rank"]):
+        own[r.query_id].append(r.vec_id)
+    for query, got in own.items():
+        ids = np.append(np.arange(600), 0)
+        order = np.lexsort((ids, -(x[ids] * x[query]).sum(axis=1)))
+        assert got == [int(ids[i]) for i in order if ids[i] != query][:20]
+
+
 def test_neighbours_in_full_shards_against_brute_force(spark):
     ship_library(spark)
     rng = np.random.default_rng(10)
