@@ -26,6 +26,14 @@ def segment_label(tokens: Sequence[tuple[str, Column]]) -> Column:
     return F.concat_ws(SEPARATOR, *[F.when(cond, F.lit(name)) for name, cond in tokens])
 
 
+def segment_counts(df: DataFrame, churned: Column, tokens: Sequence[tuple[str, Column]]) -> DataFrame:
+    """``service_combo, total_customers, churned_customers`` of every segment."""
+    return df.groupBy(segment_label(tokens).alias("service_combo")).agg(
+        F.count(F.lit(1)).alias("total_customers"),
+        F.count_if(churned).alias("churned_customers"),
+    )
+
+
 def top_segments(
     df: DataFrame,
     churned: Column,
@@ -40,10 +48,7 @@ def top_segments(
     smaller label. Columns: ``service_combo, total_customers, churned_customers,
     churn_rate, global_churn_rate, diff_vs_global``.
     """
-    grouped = df.groupBy(segment_label(tokens).alias("service_combo")).agg(
-        F.count(F.lit(1)).alias("total_customers"),
-        F.count_if(churned).alias("churned_customers"),
-    )
+    grouped = segment_counts(df, churned, tokens)
     with_all = rates.with_totals(grouped, "total_customers", "churned_customers")
     rate = exact.fraction(F.col("churned_customers"), F.col("total_customers"), digits)
     overall = exact.fraction(F.col("all_k"), F.col("all_n"), digits)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from churnlens import schema
 from churnlens.functions import bands, exact, text, utc
 from churnlens.operators import changefeed as cf
-from churnlens.operators import drivers, segments, tiers
+from churnlens.operators import drivers, segments, shrinkage, tiers
 from churnlens.operators.uplift import Comparison, matched_difference, versus_rest
 from churnlens.plans.feed_reports import FEED_END, customer_events
-from churnlens.plans.snapshot_reports import UPLIFT_NAMES, canonical_subscribers, churned
+from churnlens.plans.snapshot_reports import UPLIFT_NAMES, canonical_subscribers, churned, service_tokens
 from churnlens.sources import tables
 
 # What a customer is and holds: all columns from gender to PaymentMethod but the tenure.
@@ -31,6 +31,26 @@ def above_average_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.above_average_sets(df, TRAITS, text.matches("Churn", "Yes"))
 
 
+def service_combo_expected_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every service combination's churn rate, and the rate to expect once its size is taken into
+    account, highest first.
+
+    A small combination is drawn towards what all combinations show, so a handful of customers can't lead. There are at most as
+    many combinations as the services allow, and only their counts reach the driver.
+    """
+    df = canonical_subscribers(spark, data_dir, "PhoneService", "InternetService", *schema.ADDONS, "Churn")
+    counts = segments.segment_counts(df, churned(), service_tokens()).toArrow()
+    n, k = (counts.column(c).to_numpy() for c in ("total_customers", "churned_customers"))
+    prior = shrinkage.beta_prior(n, k)
+    total, hits = F.col("total_customers"), F.col("churned_customers")
+    if prior is None:
+        expected = F.lit(float(k.sum() / n.sum()) if len(n) else None)
+    else:
+        expected = (hits + prior[0]) / (total + sum(prior))
+    rows = spark.createDataFrame(counts).select("*", (hits / total).alias("churn_rate"), expected.cast("double").alias("expected_rate"))
+    return rows.orderBy(F.desc("expected_rate"), "service_combo")
+
+
 # Yes-or-no factors of the driver model, and the levels that other columns are compared on. The
 # levels left out (no internet, monthly contract, electronic check) are what the others are measured against.
 YES_FACTORS = ["Partner", "Dependents", "PhoneService", *schema.ADDONS, "PaperlessBilling"]

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens import schema
-from churnlens.operators import drivers, segments, tiers
+from churnlens.operators import drivers, segments, shrinkage, tiers
 from churnlens.operators.ranking import in_order
 from churnlens.operators.uplift import matched_difference
 from churnlens.plans import model_jobs, retention_reports
@@ -115,6 +115,36 @@ def test_best_cuts_equal_a_search_of_all_pairs():
         assert tiers.best_cuts(np.array(n, float), np.array(k, float)) == want
 
 
+def test_the_prior_is_recovered_and_likeliest():
+    rng = np.random.default_rng(5)
+    n = rng.integers(1, 400, 3000)
+    k = rng.binomial(n, rng.beta(3, 7, 3000))
+    a, b = shrinkage.beta_prior(n, k)
+    assert abs(a - 3) < 0.4 and abs(b - 7) < 0.9
+    ones = np.ones(3000)
+    best = shrinkage._log_likelihood(a, b, n, k, ones)
+    near = [(a * x, b * y) for x in (0.999, 1, 1.001) for y in (0.999, 1, 1.001) if (x, y) != (1, 1)]
+    assert all(shrinkage._log_likelihood(*pair, n, k, ones) < best for pair in near)
+
+
+@pytest.mark.parametrize("n, k", [
+    ([10, 10, 20], [3, 3, 6]),  # no more different than by chance
+    ([4, 5, 6], [4, 0, 6]),  # all or nothing
+    ([4, 5], [0, 0]), ([1, 1, 1], [0, 1, 1]), ([], []),
+])
+def test_no_prior_without_a_single_likeliest_pair(n, k):
+    assert shrinkage.beta_prior(np.array(n), np.array(k)) is None
+
+
+def test_one_churned_customer_does_not_lead(spark, sf_small, odd_dir):
+    for data_dir in (sf_small, odd_dir):
+        rows = retention_reports.service_combo_expected_churn(spark, data_dir).collect()
+        assert sum(r.total_customers for r in rows) == tables.subscribers(spark, data_dir).count()
+        assert [(-r.expected_rate, r.service_combo) for r in rows] == sorted((-r.expected_rate, r.service_combo) for r in rows)
+        assert max(r.churn_rate for r in rows) == 1.0 and rows[0].total_customers > 1
+        assert len({(r.total_customers, r.churned_customers, r.expected_rate) for r in rows}) == len({(r.total_customers, r.churned_customers) for r in rows})
+
+
 def test_places_follow_the_order(spark):
     rng = random.Random(4)
     rows = [(rng.randint(0, 9), i) for i in range(500)]
