@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions import exact
@@ -115,3 +115,28 @@ def matched_difference(df: DataFrame, churned: Column, features: dict[str, Colum
         F.coalesce(F.sum(F.when(both, F.col("n"))), F.lit(0)).alias("compared"),
         (F.sum(F.when(both, difference * weight)) / F.sum(F.when(both, weight))).alias("adjusted_uplift"),
     )
+
+
+def effect_of_change(df: DataFrame, group: str, unchanged: str, churned: Column, alike: Sequence[str]) -> DataFrame:
+    """``group, changed, matched, rate, expected_rate, effect`` for each value of ``group`` but ``unchanged``.
+
+    ``changed`` counts a value's customers and ``matched`` those with an unchanged customer who agrees in the
+    ``alike`` columns (null agrees with null). ``rate`` is the churn of the matched, ``expected_rate`` the mean
+    over them of the churn among each one's unchanged counterparts, and ``effect`` the difference. Rates
+    are null if nobody is matched. ``churned`` must not be null.
+    """
+    counts = df.groupBy(*alike, group).agg(F.count(F.lit(1)).alias("n"), F.count_if(churned).alias("k"))
+    same = Window.partitionBy(*alike)  # one row per value of the group
+    stays = F.col(group) == F.lit(unchanged)
+    base = F.try_divide(F.sum(F.when(stays, F.col("k"))).over(same), F.sum(F.when(stays, F.col("n"))).over(same))
+    matched = F.col("base").isNotNull()
+    sums = counts.withColumn("base", base).where(~stays).groupBy(group).agg(
+        F.sum("n").alias("changed"),
+        F.coalesce(F.sum(F.when(matched, F.col("n"))), F.lit(0)).alias("matched"),
+        F.sum(F.when(matched, F.col("k"))).alias("k"),
+        F.sum(F.col("n") * F.col("base")).alias("expected"),
+    )
+    rate, expected = F.try_divide("k", "matched"), F.try_divide("expected", "matched")
+    return sums.select(
+        group, "changed", "matched", rate.alias("rate"), expected.alias("expected_rate"), (rate - expected).alias("effect")
+    )

@@ -6,14 +6,14 @@ kind. Text is matched ignoring case and accents, as in :mod:`churnlens.plans.sna
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens import schema
 from churnlens.functions import bands, exact, text, utc
 from churnlens.operators import changefeed as cf
 from churnlens.operators import drivers, segments, shrinkage, tiers
-from churnlens.operators.uplift import Comparison, matched_difference, versus_rest
+from churnlens.operators.uplift import Comparison, effect_of_change, matched_difference, versus_rest
 from churnlens.plans.feed_reports import FEED_END, customer_events
 from churnlens.plans.snapshot_reports import UPLIFT_NAMES, canonical_subscribers, churned, service_tokens
 from churnlens.sources import tables
@@ -102,6 +102,35 @@ def best_price_tenure_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].union(parts[1])
 
 
+# What happens within this time after an update counts as its outcome.
+OUTCOME_DAYS = 90
+EVENT_ORDER = ["changed_at", "change_id"]
+
+
+def _with_cancelled(events: DataFrame) -> DataFrame:
+    """Customer events with ``cancelled`` in place of Churn."""
+    cancelled = text.matches("Churn", "Yes", schema.CATEGORY_DOMAINS["Churn"])
+    return events.withColumn("cancelled", F.coalesce(cancelled, F.lit(False))).drop("Churn")
+
+
+def _stayed_active() -> Column:
+    """Whether an event updates a record, active before and after, early enough for its outcome to be known."""
+    known = F.col("changed_at") <= utc.instant(FEED_END) - F.expr(f"INTERVAL {OUTCOME_DAYS} DAYS")
+    upserts = (F.col("op") == F.lit(cf.UPSERT)) & (F.col("prev.op") == F.lit(cf.UPSERT))
+    return upserts & ~F.col("cancelled") & ~F.col("prev.cancelled") & known
+
+
+def _with_outcome(events: DataFrame, counts: Column) -> DataFrame:
+    """The events for which ``counts`` holds, with ``gone``: whether the customer cancelled in time. A
+    delete in between ends the sequence of records."""
+    ends = ((F.col("op") == F.lit(cf.UPSERT)) & F.col("cancelled")) | (F.col("op") == F.lit(cf.DELETE))
+    hour = cf.hour_bucket(F.col("changed_at"))
+    ev = cf.with_next_match(events.where(ends | counts), "customerID", EVENT_ORDER, hour, ends, "end")
+    micros = F.unix_micros("end.changed_at") - F.unix_micros("changed_at")
+    gone = F.col("end.cancelled") & (micros <= OUTCOME_DAYS * utc.DAY_MICROS)
+    return ev.where(counts).withColumn("gone", F.coalesce(gone, F.lit(False))).drop("end")
+
+
 def cancellations_after_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the customers whose monthly bill rose, fell or stayed the same with an update of their
     record, how many cancelled within 90 days.
@@ -109,26 +138,14 @@ def cancellations_after_price_change(spark: SparkSession, data_dir: str) -> Data
     A customer counts once for each kind of update. Updates in the last 90 days of the feed are left out, as their outcome is
     not known yet. A delete ends a customer's sequence of records.
     """
-    ev = customer_events(spark, data_dir, ["MonthlyCharges", "Churn"])
-    cancelled = F.coalesce(text.matches("Churn", "Yes", schema.CATEGORY_DOMAINS["Churn"]), F.lit(False))
-    ev = ev.withColumn("cancelled", cancelled).drop("Churn")
-    order, hour = ["changed_at", "change_id"], cf.hour_bucket(F.col("changed_at"))
-    ev = cf.with_neighbour(ev, "customerID", order, hour, "previous", "prev")
+    ev = _with_cancelled(customer_events(spark, data_dir, ["MonthlyCharges", "Churn"]))
+    ev = cf.with_neighbour(ev, "customerID", EVENT_ORDER, cf.hour_bucket(F.col("changed_at")), "previous", "prev")
     before, after = F.col("prev.MonthlyCharges"), F.col("MonthlyCharges")
-    is_upsert = F.col("op") == F.lit(cf.UPSERT)
-    updated = (
-        is_upsert & ~F.col("cancelled") & (F.col("prev.op") == F.lit(cf.UPSERT)) & ~F.col("prev.cancelled")
-        & before.isNotNull() & after.isNotNull()
-    )
+    updated = _stayed_active() & before.isNotNull() & after.isNotNull()
     kind = F.when(after > before, "rise").when(after < before, "fall").otherwise("same")
-    known = F.col("changed_at") <= utc.instant(FEED_END) - F.expr("INTERVAL 90 DAYS")
-    ev = ev.withColumn("direction", F.when(updated & known, kind)).drop("prev", "MonthlyCharges")
-    ends = (is_upsert & F.col("cancelled")) | (F.col("op") == F.lit(cf.DELETE))
-    ev = cf.with_next_match(ev.where(ends | F.col("direction").isNotNull()), "customerID", order, hour, ends, "end")
-    micros = F.unix_micros("end.changed_at") - F.unix_micros("changed_at")
-    followed = F.col("end.cancelled") & (micros <= 90 * 24 * 3600 * 1_000_000)
-    customers = ev.where("direction is not null").groupBy("direction", "customerID").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.coalesce(followed, F.lit(False))).alias("gone")
+    ev = ev.withColumn("direction", F.when(updated, kind)).drop("prev", "MonthlyCharges")
+    customers = _with_outcome(ev, F.col("direction").isNotNull()).groupBy("direction", "customerID").agg(
+        F.count(F.lit(1)).alias("n"), F.max("gone").alias("gone")
     )
     out = customers.groupBy("direction").agg(
         F.sum("n").alias("bill_updates"), F.count(F.lit(1)).alias("customers"), F.count_if("gone").alias("cancelled")
@@ -136,6 +153,34 @@ def cancellations_after_price_change(spark: SparkSession, data_dir: str) -> Data
     return out.withColumn("cancel_rate", exact.percent(F.col("cancelled"), F.col("customers")))
 
 
+def annual_contract_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether monthly customers who switch to a one- or two-year contract cancel less within 90 days
+    than customers who stay monthly and were alike in payment, internet type, price and tenure.
+
+    A customer counts once, with the first update of their record that leaves them active under a known
+    contract. Updates in the last 90 days of the feed are left out, as their outcome is not known yet.
+    """
+    monthly, *longer = schema.CATEGORY_DOMAINS["Contract"]
+    alike = ["PaymentMethod", "InternetService", "price_band", "tenure_band"]
+    domains = text.domains_from_table(tables.known_values(spark, data_dir))
+    ev = customer_events(spark, data_dir, ["Contract", *alike[:2], "MonthlyCharges", "tenure", "Churn"])
+    ev = _with_cancelled(text.normalize(ev, ["Contract", *alike[:2]], domains)).withColumns({
+        "price_band": bands.DASHBOARD_PRICE.column("MonthlyCharges"),
+        "tenure_band": bands.DASHBOARD_TENURE.column("tenure"),
+    }).drop("MonthlyCharges", "tenure")
+    ev = cf.with_neighbour(ev, "customerID", EVENT_ORDER, cf.hour_bucket(F.col("changed_at")), "previous", "prev")
+    enters = _stayed_active() & (F.col("prev.Contract") == monthly) & F.col("Contract").isin(monthly, *longer)
+    before = F.when(enters, F.struct(*(F.col(f"prev.{c}") for c in alike)))
+    ev = ev.select("customerID", *EVENT_ORDER, "op", "cancelled", "Contract", before.alias("before"))
+    found = _with_outcome(ev, F.col("before").isNotNull())
+    first = found.groupBy("customerID").agg(F.min(F.struct(*EVENT_ORDER, "Contract", "before", "gone")).alias("entry"))
+    out = effect_of_change(first.select("entry.*"), "Contract", monthly, F.col("gone"), ["before"])
+    return out.select(
+        F.col("Contract").alias("new_contract"), F.col("changed").alias("switchers"), "matched",
+        F.col("rate").alias("cancel_rate"), F.col("expected_rate").alias("stayer_rate"), "effect",
+    )
+
+
 # The Mondays at which weekly states are taken; the last one only closes the week before it.
 MONDAYS = [f"{d:%Y-%m-%d} 00:00:00" for d in utc.days("2026-01-05", "2026-06-29", 7)]
 # Weekly cancellations may exceed their expectation by this many standard deviations before they count,

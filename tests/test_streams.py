@@ -7,6 +7,7 @@ deliveries; the final tables must equal one batch computation over all the rows.
 from __future__ import annotations
 
 import os
+import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -16,6 +17,7 @@ from churnlens import schema
 from churnlens.operators import changefeed as cf
 from churnlens.session import new_output_dir
 from churnlens.streaming import change_streams as cs
+from churnlens.streaming import retention_alerts as ra
 
 T0 = datetime(2026, 1, 1)
 
@@ -87,3 +89,44 @@ def test_daily_events_stream_counts_each_change_once(spark):
     cs.start_daily_events_stream(spark, landing + "/*", out, checkpoint).awaitTermination()
     got = [tuple(r) for r in cs.read_daily_events(spark, out).collect()]
     assert got == [(T0.date(), 8, 6, 2, 1, 5)]
+
+
+def plain_alerts(changes, risk):
+    """The changes that raise an alert, found one arrival at a time; ``risk`` has who is at risk before."""
+    latest, risk, seen, found = {}, dict(risk), set(), []
+    for c in sorted(changes, key=lambda c: (c["received_at"], c["change_id"])):
+        who, place = c["customerID"], (c["changed_at"], c["change_id"])
+        if c["change_id"] in seen or place < latest.get(who, place):
+            continue
+        seen.add(c["change_id"])
+        now = (c["op"], c["Contract"], c["PaymentMethod"]) == ("upsert", "Month-to-month", "Electronic check") and c["Churn"] != "Yes"
+        if now and not risk.get(who, False):
+            found.append(c["change_id"])
+        latest[who], risk[who] = place, now
+    return sorted(found)
+
+
+def test_alerts_do_not_depend_on_batches_and_stops(spark):
+    """Made-up changes: a busy customer, late and repeated deliveries, deletes, and customers new to the feed."""
+    rng = random.Random(8)
+    changes = []
+    for i in range(400):
+        who = rng.choice(["HOT", "HOT", *"ABCDEFGH"])
+        op = rng.choice(["upsert"] * 6 + ["delete"])
+        c = change(i, who, op, i / 10, rng.choice(["Month-to-month", "Month-to-month", "One year"]), rng.choice(["No", "No", "Yes"]),
+                   received_hours=rng.choice([0, 0, 0, 7]))
+        changes.append({**c, "PaymentMethod": rng.choice(["Electronic check", "Electronic check", "Mailed check"]) if op == "upsert" else None})
+    changes += rng.sample(changes, 20)
+    changes.sort(key=lambda c: c["received_at"])
+    rows = [{"customerID": k, **record("Month-to-month"), "PaymentMethod": "Electronic check"} for k in "AB"]
+    rows.append({"customerID": "C", **record("Month-to-month", churn="Yes"), "PaymentMethod": "Electronic check"})
+    snap = spark.createDataFrame(rows, schema.SUBSCRIBER_SCHEMA)
+    want = plain_alerts(changes, {"A": True, "B": True})
+    assert len(want) > 20
+    for cuts in ([0, 400], [0, 90, 91, 250]):
+        work = new_output_dir(spark, "alerts_test")
+        landing, checkpoint, out = (os.path.join(work, x) for x in ("landing", "checkpoint", "out"))
+        for n, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(changes)])):
+            land(spark, changes[a:b], os.path.join(landing, f"f{n}"))
+            ra.start_retention_alerts_stream(spark, landing + "/*", snap, out, checkpoint, compact_every=2).awaitTermination()
+        assert sorted(r.change_id for r in ra.read_alerts(spark, out).collect()) == want
