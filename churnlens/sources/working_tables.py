@@ -17,15 +17,15 @@ class WorkingTables:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = new_output_dir(spark, job)
-        self.made = 0
+        self.made: list[DataFrame] = []
 
     def store(self, df: DataFrame) -> DataFrame:
         """``df``, computed once and read from its stored copy from now on."""
-        path = f"{self.root}/{self.made}"
-        self.made += 1
+        path = f"{self.root}/{len(self.made)}"
         df.write.parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         stored.stored_at = path
+        self.made.append(stored)
         return stored
 
     def drop(self, stored: DataFrame) -> None:
@@ -33,3 +33,9 @@ class WorkingTables:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(stored.stored_at)
         files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         files.delete(path, True)
+
+    def clear(self, *kept: DataFrame) -> None:
+        """Delete the tables made by :meth:`store`, except for those in ``kept``."""
+        for stored in self.made:
+            if not any(stored is k for k in kept):
+                self.drop(stored)
