@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from churnlens import schema
 from churnlens.functions import text
+from churnlens.session import tasks_for
 
 CATEGORY_FEATURES = [c for c in schema.CATEGORICAL_COLUMNS if c != "Churn"] + ["SeniorCitizen"]
 NUMERIC_FEATURES = ["tenure", "MonthlyCharges", "TotalCharges"]
@@ -56,6 +57,16 @@ def pipeline() -> Pipeline:
     )
 
 
+def dealt_features(subscribers: DataFrame) -> DataFrame:
+    """The features, dealt out in even shares that don't grow with the table.
+
+    What the fit keeps of a customer is far larger than the stored columns, so a task per stored file
+    would have to read too much in every pass.
+    """
+    tasks = tasks_for(subscribers.sparkSession, subscribers.count())
+    return features(subscribers.repartition(tasks, "customerID"))
+
+
 def train(subscribers: DataFrame) -> PipelineModel:
     """Fit the classifier on subscribers labelled by Churn.
 
@@ -63,7 +74,7 @@ def train(subscribers: DataFrame) -> PipelineModel:
     then disk) for the fit instead of being rebuilt from the table every pass; a lost block
     is rebuilt from its lineage.
     """
-    feats = features(subscribers).persist(StorageLevel.MEMORY_AND_DISK)
+    feats = dealt_features(subscribers).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline().fit(feats)
     finally:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens import schema
+from churnlens import schema, session
 from churnlens.operators import drivers, segments, shrinkage, tiers
 from churnlens.operators.ranking import in_order
 from churnlens.operators.uplift import matched_difference
@@ -183,6 +183,14 @@ def test_an_offer_scores_like_the_changed_record(spark, offers, sf_small):
     assert all(got[r.customerID] == r.offer_score for r in made)
 
 
+def test_training_rows_are_dealt_out_by_their_number(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 500)
+    subs = tables.subscribers(spark, sf_small)
+    shares = model_jobs.churn_model.dealt_features(subs).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in shares) == subs.count()
+    assert max(r["count"] for r in shares) < 750
+
+
 def test_backtest_counts_later_cancellations(spark, sf_small):
     groups = sorted(model_jobs.churn_model_backtest(spark, sf_small).collect(), key=lambda r: r.risk_group)
     sizes = [r.customers for r in groups]
