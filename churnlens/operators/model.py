@@ -8,14 +8,15 @@ are Spark ML stages, distributed over the rows; nothing is collected.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens import schema
@@ -81,10 +82,58 @@ def train(subscribers: DataFrame) -> PipelineModel:
         feats.unpersist()
 
 
+@dataclass(frozen=True)
+class Weights:
+    """What a fitted model adds to a record's log-odds of cancelling."""
+
+    levels: dict[str, dict[str, float]]  # for each level of a category
+    unseen: dict[str, float]  # for any other level
+    numbers: dict[str, float]  # for each unit of a number
+    intercept: float
+
+
+def weights(model: PipelineModel) -> Weights:
+    """The weights of a fitted :func:`pipeline`, by name."""
+    indexer, encoder, _, regression = model.stages
+    left = regression.coefficients.toArray().tolist()
+    levels, unseen = {}, {}
+    for c, labels, size in zip(CATEGORY_FEATURES, indexer.labelsArray, encoder.categorySizes):
+        own, left = left[:size], left[size:]
+        levels[c] = dict(zip(labels, own))
+        unseen[c] = own[len(labels)]
+    numbers = dict(zip([f"{p}_{c}" for c in NUMERIC_FEATURES for p in ("num", "nul")], left, strict=True))
+    return Weights(levels, unseen, numbers, regression.intercept)
+
+
+def with_parts(fitted: Weights, subscribers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``customerID``, the ``keep`` columns and ``part_<feature>``: what each feature adds to the log-odds."""
+    parts = []
+    for c, levels in fitted.levels.items():
+        known = F.create_map(*[F.lit(x) for pair in levels.items() for x in pair])
+        parts.append(F.coalesce(known[F.col(f"cat_{c}")], F.lit(fitted.unseen[c])).alias(f"part_{c}"))
+    parts += [(F.col(c) * F.lit(w)).alias(f"part_{c}") for c, w in fitted.numbers.items()]
+    return features(subscribers, keep).select("customerID", *keep, *parts)
+
+
+def probability(fitted: Weights, changed: Mapping[str, str] | None = None) -> Column:
+    """The probability of cancelling from the columns of :func:`with_parts`, or what it would be if the
+    categories in ``changed`` had the levels given there."""
+    changed = changed or {}
+    parts = [
+        F.lit(levels.get(changed[c], fitted.unseen[c])) if c in changed else F.col(f"part_{c}")
+        for c, levels in fitted.levels.items()
+    ]
+    parts += [F.col(f"part_{c}") for c in fitted.numbers]
+    log_odds = reduce(lambda a, b: a + b, parts) + F.lit(fitted.intercept)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-log_odds))
+
+
 def score(model: PipelineModel, subscribers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``customerID, churn_score`` (probability of cancelling) and the ``keep`` columns,
-    one row per input row; scoring is a row-wise projection, so it does not shuffle."""
-    scored = model.transform(features(subscribers, keep))
-    return scored.select(
-        "customerID", vector_to_array("probability")[1].alias("churn_score"), *keep
-    )
+    one row per input row; scoring is a row-wise projection, so it does not shuffle.
+
+    The model's weights are looked up and added in plain column expressions, which takes a fraction of
+    the time of building a feature vector for every row.
+    """
+    fitted = weights(model)
+    return with_parts(fitted, subscribers, keep).select("customerID", probability(fitted).alias("churn_score"), *keep)

@@ -78,14 +78,14 @@ def revenue_at_risk(spark: SparkSession, data_dir: str, model_path: str | None =
     return revenue_at_risk_of(scored)
 
 
-def _replaced(column: str, old: list[str], new: str) -> tuple[str, Column, Column]:
+def _replaced(column: str, old: list[str], new: str) -> tuple[str, Column, str]:
     """The column that an offer changes, whether a record qualifies, and the new value."""
     matches = [text.matches(column, value, schema.CATEGORY_DOMAINS[column]) for value in old]
     qualifies = F.coalesce(matches[0] if len(matches) == 1 else matches[0] | matches[1], F.lit(False))
-    return column, qualifies, F.lit(new)
+    return column, qualifies, new
 
 
-def offers() -> dict[str, tuple[str, Column, Column]]:
+def offers() -> dict[str, tuple[str, Column, str]]:
     """The retention offers by name, and what each changes in a customer's record."""
     return {
         "annual_contract": _replaced("Contract", ["Month-to-month"], "One year"),
@@ -98,24 +98,19 @@ def offers() -> dict[str, tuple[str, Column, Column]]:
 def best_offers(fitted: PipelineModel, subscribers: DataFrame) -> DataFrame:
     """``customerID, churn_score, offer, offer_score``, one row per subscriber.
 
-    A record is scored as it is and once more as each offer would change it. All scores are added to the
-    row itself, so nothing is shuffled. The offer with the lowest score is chosen, ties by name, if it is
-    below the present score and the customer has not cancelled.
+    A record is scored as it is and once more as each offer would change it. The scores share what the
+    unchanged columns add, so each column is looked up once, and nothing is shuffled. The offer with the
+    lowest score is chosen, ties by name, if it is below the present score and the customer has not cancelled.
     """
-    scored = churn_model.score(fitted, subscribers, keep=schema.RECORD_COLUMNS).withColumnRenamed("churn_score", "now")
-    done = ["now"]
-    for name, (column, qualifies, new) in offers().items():
-        kept = f"own_{column}"
-        changed = scored.withColumn(kept, F.col(column)).withColumn(column, F.when(qualifies, new).otherwise(F.col(column)))
-        changed = changed.withColumn(f"takes_{name}", F.col(column) != F.col(kept))
-        done += [f"takes_{name}", name]
-        carried = [*schema.RECORD_COLUMNS, kept, *done[:-1]]
-        scored = churn_model.score(fitted, changed, keep=carried).withColumnRenamed("churn_score", name)
-        scored = scored.withColumn(column, F.col(kept)).drop(kept)
+    weights = churn_model.weights(fitted)
+    changes = offers()
+    parts = churn_model.with_parts(weights, subscribers, keep=["Churn", *[column for column, _, _ in changes.values()]])
+    scores = {name: churn_model.probability(weights, {column: new}) for name, (column, _, new) in changes.items()}
+    scored = parts.withColumns({"now": churn_model.probability(weights), **scores})
     active = ~F.coalesce(text.matches("Churn", "Yes", schema.CATEGORY_DOMAINS["Churn"]), F.lit(False))
     options = F.array_compact(F.array(*(
-        F.when(active & F.col(f"takes_{name}") & (F.col(name) < F.col("now")), F.struct(F.col(name).alias("score"), F.lit(name).alias("name")))
-        for name in offers()
+        F.when(active & qualifies & (F.col(name) < F.col("now")), F.struct(F.col(name).alias("score"), F.lit(name).alias("name")))
+        for name, (_, qualifies, _) in changes.items()
     )))
     best = F.array_min(options)
     return scored.select(

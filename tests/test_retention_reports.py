@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from churnlens import schema, session
@@ -191,6 +192,20 @@ def test_training_rows_are_dealt_out_by_their_number(spark, sf_small, monkeypatc
     assert max(r["count"] for r in shares) < 750
 
 
+def test_scores_are_those_of_the_fitted_pipeline(spark, sf_small, capsys):
+    subs = tables.subscribers(spark, sf_small)
+    unseen = subs.limit(50).withColumns({"customerID": F.concat(F.lit("new-"), "customerID"), "Contract": F.lit("Weekly")})
+    subs = subs.unionByName(unseen)
+    fitted = model_jobs.load_or_train(spark, sf_small)
+    want = fitted.transform(model_jobs.churn_model.features(subs)).select("customerID", vector_to_array("probability")[1].alias("want"))
+    rows = model_jobs.churn_model.score(fitted, subs).join(want, "customerID").collect()
+    assert len(rows) == subs.count()
+    assert max(abs(r.churn_score - r.want) for r in rows) < 1e-12
+    # Scoring stays in column expressions: a feature vector per row and offer takes many times as long.
+    model_jobs.best_offers(fitted, subs).explain()
+    assert "UDF" not in capsys.readouterr().out
+
+
 def test_backtest_counts_later_cancellations(spark, sf_small):
     groups = sorted(model_jobs.churn_model_backtest(spark, sf_small).collect(), key=lambda r: r.risk_group)
     sizes = [r.customers for r in groups]
