@@ -68,13 +68,11 @@ def as_versions(snapshot: DataFrame, changes: DataFrame, columns: Sequence[str])
     return snap.unionByName(chg)
 
 
-def latest_struct(
-    src: Column | None = None, *, upto: Column | None = None, priority_changes: bool = True
-) -> Column:
+def latest_struct(src: Column | None = None, *, among: Column | None = None, priority_changes: bool = True) -> Column:
     """``max`` over versions, ordered so the decisive version wins.
 
     Changes outrank the snapshot row (``src`` first), then ``changed_at``, then
-    ``change_id``. ``upto`` restricts the candidates to versions at or before an instant.
+    ``change_id``. ``among`` restricts the candidates to the versions for which it holds.
     """
     ordered = F.struct(
         *( [F.col("src")] if priority_changes else [] ),
@@ -83,9 +81,7 @@ def latest_struct(
         F.col("op"),
         F.col("rec"),
     )
-    if upto is not None:
-        ordered = F.when((F.col("src") == 0) | (F.col("changed_at") <= upto), ordered)
-    return F.max(ordered)
+    return F.max(ordered if among is None else F.when(among, ordered))
 
 
 def current_state(
@@ -106,17 +102,33 @@ def current_state(
     )
 
 
+def latest_by_span(versions: DataFrame, instants: Sequence[str]) -> DataFrame:
+    """Each customer's last version in every span between the ascending ``instants``: ``customerID`` and
+    ``v0``, ``v1`` …, where ``v0`` reaches up to the first instant and also holds the snapshot row.
+
+    A version belongs to one span only, so it is sorted and shuffled once, however many instants there are.
+    """
+    at = F.col("changed_at")
+    aggs = []
+    for i, t in enumerate(instants):
+        upto = at <= utc.instant(t)
+        own = (F.col("src") == 1) & upto & (at > utc.instant(instants[i - 1])) if i else (F.col("src") == 0) | upto
+        aggs.append(latest_struct(among=own).alias(f"v{i}"))
+    return versions.groupBy("customerID").agg(*aggs)
+
+
 def states_of(
     snapshot: DataFrame, changes: DataFrame, instants: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Each customer's deciding version at every instant: ``customerID`` and ``s0``, ``s1`` …
 
-    One aggregate computes every instant at once (a conditional ``max`` per instant). A state is
-    null before the customer's first version; after a delete its ``op`` says so.
+    One aggregate serves all instants, which must ascend: the state at an instant is the last version of
+    the latest span before it that has any. A state is null before the customer's first version; after a
+    delete its ``op`` says so.
     """
-    versions = as_versions(snapshot, changes, columns)
-    aggs = [latest_struct(upto=utc.instant(t)).alias(f"s{i}") for i, t in enumerate(instants)]
-    return versions.groupBy("customerID").agg(*aggs)
+    spans = latest_by_span(as_versions(snapshot, changes, columns), instants)
+    states = [F.coalesce(*[F.col(f"v{j}") for j in range(i, -1, -1)]).alias(f"s{i}") for i in range(len(instants))]
+    return spans.select("customerID", *states)
 
 
 def state_at_instants(

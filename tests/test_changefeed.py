@@ -100,6 +100,24 @@ def test_state_at_instants_matches_brute_force(spark):
         assert have == want
 
 
+def test_a_version_is_kept_for_one_span_only(spark):
+    snapshot, feed = make_feed(4)
+    instants = ["2026-01-03 00:00:00", "2026-01-06 00:00:00", "2026-02-01 00:00:00"]
+    versions = cf.as_versions(
+        spark.createDataFrame(snapshot, SNAP_SCHEMA), spark.createDataFrame(feed, FEED_SCHEMA), ["Contract", "MonthlyCharges"]
+    )
+    rows = cf.latest_by_span(versions, instants).collect()
+    assert {r.customerID for r in rows} == {r[0] for r in snapshot} | {r[1] for r in feed}
+    bounds = [datetime.min, *map(datetime.fromisoformat, instants)]
+    for r in rows:
+        for i, last in enumerate((r.v0, r.v1, r.v2)):
+            own = [(c[3], c[0]) for c in feed if c[1] == r.customerID and bounds[i] < c[3] <= bounds[i + 1]]
+            if own:
+                assert (last.changed_at, last.change_id) == max(own)
+            else:
+                assert last is None or (i == 0 and last.src == 0)
+
+
 def test_neighbour_lookup_equals_a_plain_window(spark):
     snapshot, feed = make_feed(5)
     events = spark.createDataFrame(feed, FEED_SCHEMA).select("change_id", "customerID", "changed_at", "op")
