@@ -204,7 +204,7 @@ def merge_subscriber_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         return change_streams.merge_batch(change_streams.initial_state(tables.subscribers(spark, data_dir)), changes)
 
     def delta(present: DataFrame, arrived: DataFrame) -> DataFrame:
-        return change_streams.decisive(change_streams.state_rows(arrived))
+        return change_streams.decisive(change_streams.last_of_days(arrived))
 
     def fold(rows: DataFrame) -> DataFrame:
         return change_streams.decisive(change_streams.packed(rows))

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnlens import schema
 from churnlens.functions import text, utc
 from churnlens.operators import changefeed as cf
+from churnlens.session import tasks_for
 from churnlens.sources import sinks
 
 STATE_META = ["src", "changed_at", "change_id", "op"]
@@ -71,10 +72,27 @@ def state_rows(changes: DataFrame) -> DataFrame:
     )
 
 
+def last_of_days(changes: DataFrame) -> DataFrame:
+    """Valid changes in state form, only the last one of each customer and day.
+
+    So no customer, however busy, has many rows left. The changes are dealt out by customer and day,
+    in shares that don't grow with the feed.
+    """
+    rows = state_rows(changes).withColumn("day", utc.day("changed_at"))
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    last = rows.repartition(tasks, "customerID", "day").groupBy("customerID", "day").agg(cf.latest_struct().alias("last"))
+    return last.select("customerID", "last.*")
+
+
 def decisive(packed: DataFrame) -> DataFrame:
-    """Per customer, the decisive row among state rows with a ``rec`` struct, in plain columns."""
+    """Per customer, the decisive row among state rows with a ``rec`` struct, in plain columns.
+
+    Records are wide and have to be sorted, so they are dealt out to as many tasks as their number
+    asks for. A customer's rows must be few; see :func:`last_of_days`.
+    """
     cols = schema.RECORD_COLUMNS
-    last = packed.groupBy("customerID").agg(cf.latest_struct().alias("last"))
+    tasks = tasks_for(packed.sparkSession, packed.count())
+    last = packed.repartition(tasks, "customerID").groupBy("customerID").agg(cf.latest_struct().alias("last"))
     return last.select(
         "customerID",
         *[F.col(f"last.{m}").alias(m) for m in STATE_META],
@@ -91,7 +109,7 @@ def packed(state: DataFrame) -> DataFrame:
 
 def merge_batch(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply a batch of changes to a state table; keeps tombstones and change times."""
-    return decisive(packed(state).unionByName(state_rows(changes)))
+    return decisive(packed(state).unionByName(last_of_days(changes)))
 
 
 def current_view(state: DataFrame) -> DataFrame:
@@ -144,8 +162,8 @@ def start_current_state_stream(
 ) -> StreamingQuery:
     """Start merging landed change files into the current-state table at ``state_root``.
 
-    Base version 0 is the snapshot, written once. Batch ``b`` writes its valid changes as
-    ``delta/batch=<b>`` (a replay rewrites the same folder); after every ``compact_every``
+    Base version 0 is the snapshot, written once. Batch ``b`` writes its customers' last valid changes
+    of each day as ``delta/batch=<b>`` (a replay rewrites the same folder); after every ``compact_every``
     batches the base is rebuilt as ``base/v=<b + 1>``. Repeated deliveries collapse in the
     per-customer ``max``, within a batch and across batches.
     """
@@ -153,7 +171,7 @@ def start_current_state_stream(
         sinks.write_version(initial_state(snapshot), _base_root(state_root), 0)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = state_rows(batch)
+        delta = last_of_days(batch)
         delta.write.mode("overwrite").parquet(os.path.join(_delta_root(state_root), f"batch={batch_id}"))
         if (batch_id + 1) % compact_every == 0:
             folded = state_through(spark, state_root, batch_id, from_older_base=True)

@@ -13,7 +13,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from churnlens import schema
+from churnlens import schema, session
 from churnlens.operators import changefeed as cf
 from churnlens.session import new_output_dir
 from churnlens.streaming import change_streams as cs
@@ -56,6 +56,20 @@ def snapshot(spark):
     return spark.createDataFrame(rows, schema.SUBSCRIBER_SCHEMA)
 
 
+def test_records_are_merged_in_shares_by_their_number(spark, monkeypatch):
+    """Most changes are of one customer, who must not fill a task either."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    rows = [change(i, "HOT" if i % 3 else f"C{i}", "upsert", i, "One year") for i in range(900)]
+    feed = spark.createDataFrame(rows, schema.CHANGE_SCHEMA)
+    kept = cs.last_of_days(feed)
+    assert kept.where("customerID = 'HOT'").count() == len({r["changed_at"].date() for r in rows if r["customerID"] == "HOT"})
+    assert kept.rdd.getNumPartitions() == 45
+    merged = cs.merge_batch(cs.initial_state(snapshot(spark)), feed)
+    last = {r["customerID"]: r["change_id"] for r in rows}
+    assert {r.customerID: r.change_id for r in merged.collect()} == last | {k: None for k in "ABCD"}
+    assert merged.rdd.getNumPartitions() == -(-(kept.count() + 4) // 20)
+
+
 def land(spark, rows, folder):
     spark.createDataFrame(rows, schema.CHANGE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(folder)
 
