@@ -118,6 +118,15 @@ def test_a_version_is_kept_for_one_span_only(spark):
                 assert last is None or (i == 0 and last.src == 0)
 
 
+def test_a_customer_without_changes_has_one_record_for_all_months(spark):
+    snapshot = spark.createDataFrame([("A", "One year", 20)], SNAP_SCHEMA)
+    none = spark.createDataFrame([], FEED_SCHEMA)
+    months = [f"2026-{m:02d}-01 00:00:00" for m in range(2, 8)]
+    spans = cf.latest_by_span(cf.as_versions(snapshot, none, ["Contract"]), months).drop("customerID").first()
+    assert [v is not None for v in spans] == [True] + [False] * 5
+    assert cf.state_at_instants(snapshot, none, months, ["Contract"]).where("Contract = 'One year'").count() == 6
+
+
 def test_neighbour_lookup_equals_a_plain_window(spark):
     snapshot, feed = make_feed(5)
     events = spark.createDataFrame(feed, FEED_SCHEMA).select("change_id", "customerID", "changed_at", "op")
