@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlens import schema
 from churnlens.functions import utc
+from churnlens.session import tasks_for
 
 UPSERT = "upsert"
 DELETE = "delete"
@@ -106,15 +107,21 @@ def latest_by_span(versions: DataFrame, instants: Sequence[str]) -> DataFrame:
     """Each customer's last version in every span between the ascending ``instants``: ``customerID`` and
     ``v0``, ``v1`` …, where ``v0`` reaches up to the first instant and also holds the snapshot row.
 
-    A version belongs to one span only, so it is sorted and shuffled once, however many instants there are.
+    Versions have to be sorted, so they are dealt out to as many tasks as their number asks for. Changes
+    are first reduced within shares of a customer, because one task must not get all those of a busy one.
     """
-    at = F.col("changed_at")
-    aggs = []
-    for i, t in enumerate(instants):
-        upto = at <= utc.instant(t)
-        own = (F.col("src") == 1) & upto & (at > utc.instant(instants[i - 1])) if i else (F.col("src") == 0) | upto
-        aggs.append(latest_struct(among=own).alias(f"v{i}"))
-    return versions.groupBy("customerID").agg(*aggs)
+    at, is_change = F.col("changed_at"), F.col("src") == 1
+    span = F.when(~is_change | (at <= utc.instant(instants[0])), 0)
+    for i, t in enumerate(instants[1:], 1):
+        span = span.when(at <= utc.instant(t), i)
+    versions = versions.withColumn("span", span)
+    tasks = tasks_for(versions.sparkSession, versions.count())
+    share = F.pmod(F.xxhash64("change_id"), F.lit(tasks))
+    changes = versions.where(is_change).withColumn("share", share).repartition(tasks, "customerID", "share")
+    changes = changes.groupBy("customerID", "share", "span").agg(latest_struct().alias("last"))
+    few = versions.where(~is_change).unionByName(changes.select("customerID", "span", "last.*"))
+    last = [latest_struct(among=F.col("span") == i).alias(f"v{i}") for i in range(len(instants))]
+    return few.repartition(tasks, "customerID").groupBy("customerID").agg(*last)
 
 
 def states_of(

@@ -13,6 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from churnlens import session
 from churnlens.operators import changefeed as cf
 
 T0 = datetime(2026, 1, 1)
@@ -118,6 +119,17 @@ def test_a_version_is_kept_for_one_span_only(spark):
                 assert last is None or (i == 0 and last.src == 0)
 
 
+def test_versions_are_reduced_in_shares_by_their_number(spark, monkeypatch):
+    snapshot, feed = make_feed(6)
+    columns = ["Contract", "MonthlyCharges"]
+    versions = cf.as_versions(spark.createDataFrame(snapshot, SNAP_SCHEMA), spark.createDataFrame(feed, FEED_SCHEMA), columns)
+    reduced = lambda: cf.latest_by_span(versions, ["2026-01-03 00:00:00", "2026-02-01 00:00:00"])
+    whole = sorted(map(repr, reduced().collect()))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    assert reduced().rdd.getNumPartitions() == -(-(len(snapshot) + len(feed)) // 2)
+    assert sorted(map(repr, reduced().collect())) == whole
+
+
 def test_a_customer_without_changes_has_one_record_for_all_months(spark):
     snapshot = spark.createDataFrame([("A", "One year", 20)], SNAP_SCHEMA)
     none = spark.createDataFrame([], FEED_SCHEMA)
