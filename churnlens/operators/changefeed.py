@@ -1,10 +1,10 @@
 """Change-feed operators: de-duplication, current state, versions and neighbours.
 
 The feed is skewed: a test account or a runaway source can own a large share of the rows.
-Nothing here partitions the raw feed by customer alone. Per-customer reductions are a ``max``
+Nothing here partitions a busy customer's raw events by customer alone. Per-customer reductions are a ``max``
 of a struct ordered by ``(changed_at, change_id)``. Spark sorts each task's rows by customer
 and combines them before the shuffle, so a hot customer costs one partial row per task.
-Neighbour lookups (previous or next event of a customer) split each customer's events into
+Neighbour lookups (previous or next event of a customer) split a busy customer's events into
 time buckets first; see :func:`with_neighbour`.
 """
 
@@ -22,6 +22,8 @@ from churnlens.session import tasks_for
 UPSERT = "upsert"
 DELETE = "delete"
 VALID_OPS = [UPSERT, DELETE]
+# A customer with fewer changes is no burden for one task, however small the feed.
+BUSY_FROM = 1000
 
 
 def dedupe(changes: DataFrame) -> DataFrame:
@@ -155,11 +157,21 @@ def state_at_instants(
     )
 
 
+def busy_customers(changes: DataFrame) -> list[str]:
+    """Up to a thousand customers with the most changes, if those are many.
+
+    Anyone else owns less than a thousandth of the feed, or few changes, so one task can have them all. The
+    counts are estimates from a sketch of fixed size: they may only decide how work is dealt out.
+    """
+    top = changes.agg(F.expr("approx_top_k(customerID, 1000)").alias("top")).first().top
+    return [r["item"] for r in top or [] if r["item"] is not None and r["count"] >= BUSY_FROM]
+
+
 def with_neighbour(
     events: DataFrame,
     key: str,
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     direction: str = "previous",
     name: str = "nb",
 ) -> DataFrame:
@@ -176,15 +188,22 @@ def with_neighbour(
     one-row-per-bucket summary, so the per-key window only ever sees one row per bucket. One
     shuffle on ``(key, bucket)`` serves the removal of copies, the window and the summary; all
     columns travel in the struct so that both uses of the shuffle need the same ones.
+
+    Where no key has many events, most buckets hold a single one and the summary is as large as the
+    events. ``bucket=None`` is for such keys: one shuffle on ``key`` and a plain window, with no summary.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
     item = F.struct(*order, *[c for c in events.columns if c not in (*order, key)])
+    shift = F.lag if direction == "previous" else F.lead
+    if bucket is None:
+        ev = events.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull())
+        ev = ev.repartition(key).dropDuplicates([key, *order])
+        return ev.withColumn(name, shift(item, 1).over(Window.partitionBy(key).orderBy(*order)))
     ev = events.withColumn("_bucket", bucket).where(F.col(key).isNotNull() & F.col("_bucket").isNotNull())
     ev = ev.repartition(key, "_bucket")
     ev = ev.dropDuplicates([key, "_bucket", *order])
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
-    shift = F.lag if direction == "previous" else F.lead
 
     edge = F.max(item) if direction == "previous" else F.min(item)
     summary = ev.groupBy(key, "_bucket").agg(edge.alias("_edge"))
@@ -196,7 +215,7 @@ def with_neighbour(
 
 
 def with_next_match(
-    events: DataFrame, key: str, order: Sequence[str], bucket: Column, wanted: Column, name: str
+    events: DataFrame, key: str, order: Sequence[str], bucket: Column | None, wanted: Column, name: str
 ) -> DataFrame:
     """Each event with ``name``: the first later event of the same ``key`` for which ``wanted`` holds, as
     a struct of all its columns, or null if none follows.
@@ -204,11 +223,15 @@ def with_next_match(
     Events must differ in ``key`` and ``order``. As in :func:`with_neighbour`, a window covers one
     ``(key, bucket)`` only, and a summary with one row per bucket leads on to later ones, so that no
     task has to hold all events of a busy key. Going backwards in time, the answer is the last match
-    met so far, which takes one pass over a window.
+    met so far, which takes one pass over a window. For keys with few events, ``bucket=None`` takes a plain
+    window, which needs no shuffle if the events already lie by ``key``.
     """
     match = F.when(wanted, F.struct(*order, *[c for c in events.columns if c not in (*order, key)]))
-    ev = events.withColumns({"_bucket": bucket, "_match": match}).repartition(key, "_bucket")
     backwards = [F.desc(c) for c in order]
+    if bucket is None:
+        later = Window.partitionBy(key).orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
+        return events.withColumn(name, F.last(match, True).over(later))
+    ev = events.withColumns({"_bucket": bucket, "_match": match}).repartition(key, "_bucket")
     later = Window.partitionBy(key, "_bucket").orderBy(*backwards).rowsBetween(Window.unboundedPreceding, -1)
     later_buckets = Window.partitionBy(key).orderBy(F.desc("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     summary = ev.groupBy(key, "_bucket").agg(F.min("_match").alias("_first"))

@@ -120,12 +120,11 @@ def _stayed_active() -> Column:
     return upserts & ~F.col("cancelled") & ~F.col("prev.cancelled") & known
 
 
-def _with_outcome(events: DataFrame, counts: Column) -> DataFrame:
+def _with_outcome(events: DataFrame, counts: Column, bucket: Column | None) -> DataFrame:
     """The events for which ``counts`` holds, with ``gone``: whether the customer cancelled in time. A
-    delete in between ends the sequence of records."""
+    delete in between ends the sequence of records. ``bucket`` is that of :func:`changefeed.with_next_match`."""
     ends = ((F.col("op") == F.lit(cf.UPSERT)) & F.col("cancelled")) | (F.col("op") == F.lit(cf.DELETE))
-    hour = cf.hour_bucket(F.col("changed_at"))
-    ev = cf.with_next_match(events.where(ends | counts), "customerID", EVENT_ORDER, hour, ends, "end")
+    ev = cf.with_next_match(events.where(ends | counts), "customerID", EVENT_ORDER, bucket, ends, "end")
     micros = F.unix_micros("end.changed_at") - F.unix_micros("changed_at")
     gone = F.col("end.cancelled") & (micros <= OUTCOME_DAYS * utc.DAY_MICROS)
     return ev.where(counts).withColumn("gone", F.coalesce(gone, F.lit(False))).drop("end")
@@ -139,12 +138,13 @@ def cancellations_after_price_change(spark: SparkSession, data_dir: str) -> Data
     not known yet. A delete ends a customer's sequence of records.
     """
     ev = _with_cancelled(customer_events(spark, data_dir, ["MonthlyCharges", "Churn"]))
-    ev = cf.with_neighbour(ev, "customerID", EVENT_ORDER, cf.hour_bucket(F.col("changed_at")), "previous", "prev")
+    hour = cf.hour_bucket(F.col("changed_at"))
+    ev = cf.with_neighbour(ev, "customerID", EVENT_ORDER, hour, "previous", "prev")
     before, after = F.col("prev.MonthlyCharges"), F.col("MonthlyCharges")
     updated = _stayed_active() & before.isNotNull() & after.isNotNull()
     kind = F.when(after > before, "rise").when(after < before, "fall").otherwise("same")
     ev = ev.withColumn("direction", F.when(updated, kind)).drop("prev", "MonthlyCharges")
-    customers = _with_outcome(ev, F.col("direction").isNotNull()).groupBy("direction", "customerID").agg(
+    customers = _with_outcome(ev, F.col("direction").isNotNull(), hour).groupBy("direction", "customerID").agg(
         F.count(F.lit(1)).alias("n"), F.max("gone").alias("gone")
     )
     out = customers.groupBy("direction").agg(
@@ -168,12 +168,18 @@ def annual_contract_effect(spark: SparkSession, data_dir: str) -> DataFrame:
         "price_band": bands.DASHBOARD_PRICE.column("MonthlyCharges"),
         "tenure_band": bands.DASHBOARD_TENURE.column("tenure"),
     }).drop("MonthlyCharges", "tenure")
-    ev = cf.with_neighbour(ev, "customerID", EVENT_ORDER, cf.hour_bucket(F.col("changed_at")), "previous", "prev")
     enters = _stayed_active() & (F.col("prev.Contract") == monthly) & F.col("Contract").isin(monthly, *longer)
     before = F.when(enters, F.struct(*(F.col(f"prev.{c}") for c in alike)))
-    ev = ev.select("customerID", *EVENT_ORDER, "op", "cancelled", "Contract", before.alias("before"))
-    found = _with_outcome(ev, F.col("before").isNotNull())
-    first = found.groupBy("customerID").agg(F.min(F.struct(*EVENT_ORDER, "Contract", "before", "gone")).alias("entry"))
+
+    def entries(events: DataFrame, bucket: Column | None) -> DataFrame:
+        placed = cf.with_neighbour(events, "customerID", EVENT_ORDER, bucket, "previous", "prev")
+        placed = placed.select("customerID", *EVENT_ORDER, "op", "cancelled", "Contract", before.alias("before"))
+        found = _with_outcome(placed, F.col("before").isNotNull(), bucket)
+        return found.groupBy("customerID").agg(F.min(F.struct(*EVENT_ORDER, "Contract", "before", "gone")).alias("entry"))
+
+    # Only busy customers are worth splitting by the hour; all others take a single shuffle.
+    busy = F.col("customerID").isin(cf.busy_customers(tables.subscriber_changes(spark, data_dir)))
+    first = entries(ev.where(~busy), None).unionByName(entries(ev.where(busy), cf.hour_bucket(F.col("changed_at"))))
     out = effect_of_change(first.select("entry.*"), "Contract", monthly, F.col("gone"), ["before"])
     return out.select(
         F.col("Contract").alias("new_contract"), F.col("changed").alias("switchers"), "matched",

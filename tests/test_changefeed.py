@@ -150,3 +150,29 @@ def test_neighbour_lookup_equals_a_plain_window(spark):
         # A coarse bucket (several days) exercises the bridge between buckets.
         for bucket in (cf.hour_bucket(F.col("changed_at")), F.date_trunc("week", "changed_at")):
             assert key(cf.with_neighbour(events, "customerID", ["changed_at", "change_id"], bucket, direction)) == want
+
+
+def test_customers_with_few_events_need_one_shuffle_and_give_the_same(spark):
+    """The events are made up, with repeated rows, a customer without an id and a change without a time."""
+    feed = [*make_feed(7)[1], (901, None, "upsert", datetime(2026, 1, 2), "One year", 5), (902, "C1", "upsert", None, "One year", 5)]
+    events = spark.createDataFrame(feed, FEED_SCHEMA).select("change_id", "customerID", "changed_at", "op")
+    order, hour = ["changed_at", "change_id"], cf.hour_bucket(F.col("changed_at"))
+
+    def placed(bucket, direction):
+        found = cf.with_neighbour(events, "customerID", order, bucket, direction)
+        found = cf.with_next_match(found, "customerID", order, bucket, F.col("op") == "delete", "end")
+        return found.select("customerID", *order, "nb", "end")
+
+    for direction in ("previous", "next"):
+        whole, split = placed(None, direction), placed(hour, direction)
+        assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+        assert sorted(map(repr, whole.collect())) == sorted(map(repr, split.collect()))
+
+
+def test_only_customers_with_many_changes_are_busy(spark, monkeypatch):
+    ids = ["A"] * 50 + ["B"] * 20 + [None] * 40 + [f"C{i}" for i in range(30)]
+    changes = spark.createDataFrame([(i,) for i in ids], "customerID string")
+    assert cf.busy_customers(changes) == []
+    monkeypatch.setattr(cf, "BUSY_FROM", 20)
+    assert cf.busy_customers(changes) == ["A", "B"]
+    assert cf.busy_customers(changes.limit(0)) == []

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from churnlens import schema, session
-from churnlens.operators import drivers, segments, shrinkage, tiers
+from churnlens.operators import changefeed, drivers, segments, shrinkage, tiers
 from churnlens.operators.ranking import in_order
 from churnlens.operators.uplift import matched_difference
 from churnlens.plans import model_jobs, retention_reports
@@ -246,3 +246,13 @@ def test_alarm_finds_a_planted_shift_and_stays_silent_without_one(spark, tmp_pat
     alarms = [(r.Contract, str(r.week)) for r in rows if r.alarm]
     assert len(rows) == 2 * len(mondays)
     assert {c for c, _ in alarms} == {"One year"} and min(w for _, w in alarms) in ("2026-05-04", "2026-05-11")
+
+
+def test_the_effect_of_a_contract_does_not_depend_on_who_is_busy(spark, sf_tiny, odd_dir, monkeypatch):
+    for data_dir in (sf_tiny, odd_dir):
+        found = []
+        for least in (1, 100, 10**9):
+            monkeypatch.setattr(changefeed, "BUSY_FROM", least)
+            rows = retention_reports.annual_contract_effect(spark, data_dir).collect()
+            found.append({r.new_contract: (r.switchers, r.matched, *(round(r[c], 9) for c in ("cancel_rate", "stayer_rate"))) for r in rows})
+        assert found[0] and found[0] == found[1] == found[2]
