stream_retention_alerts: read each batch of changes twice, not four times

Symptom: the stream read every batch several times and joined it with the known state twice.
Evidence: over 0.10 GB it read 18.0 million rows. A batch was read for its customer ids, for its latest changes, and twice for the order of arrivals, as two shuffles differed in their columns only.
Fix: the latest changes are written first and then name the customers. The order of arrivals takes one shuffle. What was known of a customer is joined afterwards, only for changes that may raise an alert.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1251 -> 953 s, shuffle 7.82 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 5.47 -> 3.54 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5459 -> 3821 s, shuffle 47.17 -> 40.17 GB, spill 1.41 -> 1.43 GB, read 32.68 -> 21.10 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 1256 -> 924 s, shuffle 7.33 -> 6.27 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.44 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -244,11 +244,15 @@ def with_earlier_max(
     events: DataFrame, key: str, order: Sequence[str], bucket: Column, value: str, name: str
 ) -> DataFrame:
     """Each event with ``name``: the largest ``value`` among the earlier events of the same ``key``, or
-    null for the first one. Work is split as in :func:`with_neighbour`; buckets must not be null."""
+    null for the first one. Work is split as in :func:`with_neighbour`; buckets must not be null.
+
+    The summary also compares whole events, ``value`` first, so that it needs the same columns as the
+    window and both use one shuffle."""
+    item = F.struct(value, *[c for c in events.columns if c not in (key, value)])
     ev = events.withColumn("_bucket", bucket).repartition(key, "_bucket")
     earlier = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     earlier_buckets = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    summary = ev.groupBy(key, "_bucket").agg(F.max(value).alias("_max"))
+    summary = ev.groupBy(key, "_bucket").agg(F.max(item)[value].alias("_max"))
     summary = summary.select(key, "_bucket", F.max("_max").over(earlier_buckets).alias("_across"))
     joined = ev.withColumn("_in", F.max(value).over(earlier)).join(summary, [key, "_bucket"])
     return joined.withColumn(name, F.greatest("_in", "_across")).drop("_in", "_across", "_bucket")

@@ -43,14 +43,17 @@ def raised_alerts(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """The rows of ``arrived`` that turn their customer from not at risk, or unknown, to at risk.
 
     ``known`` has the state of the customers before. A change counts only if it is later than all that
-    arrived before it, which also leaves out repeated deliveries.
+    arrived before it, which also leaves out repeated deliveries. What was known is looked up only for the
+    rows that pass this test within ``arrived``.
     """
-    rows = arrived.unionByName(known, allowMissingColumns=True)
-    # What was known before comes ahead of every arrival.
     hour = F.coalesce(cf.hour_bucket(F.col("received_at")), utc.instant("1970-01-01 00:00:00"))
-    rows = cf.with_earlier_max(rows, "customerID", ["received_at", "change_id"], hour, "last", "before")
+    rows = cf.with_earlier_max(arrived, "customerID", ["received_at", "change_id"], hour, "last", "earlier")
+    latest = F.col("earlier").isNull() | (F.col("last") > F.col("earlier"))
+    rows = rows.where(F.col("change_id").isNotNull() & F.col("last.at_risk") & latest)
+    rows = rows.join(known.select("customerID", F.col("last").alias("known")), "customerID", "left")
+    rows = rows.withColumn("before", F.greatest("earlier", "known"))
     enters = F.col("before").isNull() | ((F.col("last") > F.col("before")) & ~F.col("before.at_risk"))
-    return rows.where(F.col("change_id").isNotNull() & F.col("last.at_risk") & enters).select(*ALERT_COLUMNS)
+    return rows.where(enters).select(*ALERT_COLUMNS)
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -91,12 +94,14 @@ def start_retention_alerts_stream(
         risk = (F.col("op") == F.lit(cf.UPSERT)) & at_risk()
         valid = batch.where(F.col("op").isin(cf.VALID_OPS))
         arrived = valid.select(*ALERT_COLUMNS, _last(1, F.col("changed_at"), F.col("change_id"), risk))
+        delta = f"{state}/delta/batch={batch_id}"
+        _latest(arrived).write.mode("overwrite").parquet(delta)
+        # The stored rows name the batch's customers, so it isn't read again for that.
+        touched = spark.read.schema(STATE_SCHEMA).parquet(delta)
         before = _state_rows(spark, state, batch_id)
-        known = _latest(before.join(arrived.select("customerID").distinct(), "customerID", "left_semi"))
+        known = _latest(before.join(touched.select("customerID"), "customerID", "left_semi"))
         raised_alerts(known, arrived).write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
-        _latest(arrived).write.mode("overwrite").parquet(f"{state}/delta/batch={batch_id}")
         if (batch_id + 1) % compact_every == 0:
-            touched = spark.read.schema(STATE_SCHEMA).parquet(f"{state}/delta/batch={batch_id}")
             sinks.write_version(_latest(before.unionByName(touched)), f"{state}/base", batch_id + 1)
 
     writer = (

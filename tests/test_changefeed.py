@@ -176,3 +176,17 @@ def test_only_customers_with_many_changes_are_busy(spark, monkeypatch):
     monkeypatch.setattr(cf, "BUSY_FROM", 20)
     assert cf.busy_customers(changes) == ["A", "B"]
     assert cf.busy_customers(changes.limit(0)) == []
+
+
+def test_the_earlier_maximum_shuffles_events_once(spark):
+    events = spark.createDataFrame(make_feed(8)[1], FEED_SCHEMA).dropDuplicates(["change_id"])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows what is used again
+    try:
+        found = cf.with_earlier_max(events, "customerID", ["changed_at", "change_id"], cf.hour_bucket(F.col("changed_at")), "MonthlyCharges", "most")
+        assert found._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    earlier = Window.partitionBy("customerID").orderBy("changed_at", "change_id").rowsBetween(Window.unboundedPreceding, -1)
+    want = events.withColumn("most", F.max("MonthlyCharges").over(earlier))
+    assert sorted((r.change_id, r.most) for r in found.collect()) == sorted((r.change_id, r.most) for r in want.collect())

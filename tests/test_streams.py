@@ -144,3 +144,24 @@ def test_alerts_do_not_depend_on_batches_and_stops(spark):
             land(spark, changes[a:b], os.path.join(landing, f"f{n}"))
             ra.start_retention_alerts_stream(spark, landing + "/*", snap, out, checkpoint, compact_every=2).awaitTermination()
         assert sorted(r.change_id for r in ra.read_alerts(spark, out).collect()) == want
+
+
+def test_alerts_of_incomplete_and_repeated_rows(spark):
+    """Made-up arrivals: number, customer, hours of arrival and of the change, and whether at risk."""
+    at = lambda hours: None if hours is None else T0 + timedelta(hours=hours)
+    state = lambda src, changed, number, risk: (src, at(changed), number, risk)
+    rows = [
+        (1, "A", 1, 1, True),  # was not at risk
+        (2, None, 1, 1, True),  # no customer
+        (3, "B", None, 2, True), (4, "B", 0, 1, False),  # without a time of arrival it comes first
+        (5, "C", 1, 1, True),  # older than what is known
+        (6, "D", 1, 1, True),  # was at risk
+        (7, "E", 1, 1, True), (7, "E", 1, 1, True), (7, "E", 9, 1, True),  # delivered three times
+        (8, "F", 1, 1, True), (9, "F", 2, 5, True),  # only the second is later than what is known
+        (None, "G", 1, 1, True),  # no number
+    ]
+    arrived = [(number, who, at(got), 1, None, state(1, changed, number, risk)) for number, who, got, changed, risk in rows]
+    known = [("A", state(0, None, None, False)), ("C", state(1, 3, 90, False)), ("D", state(0, None, None, True)), ("F", state(1, 4, 91, False))]
+    last = ra.STATE_SCHEMA.removeprefix("customerID string, ")
+    found = ra.raised_alerts(spark.createDataFrame(known, ra.STATE_SCHEMA), spark.createDataFrame(arrived, f"{ra.ALERT_SCHEMA}, {last}"))
+    assert sorted(r.change_id for r in found.collect()) == [1, 3, 7, 9]
