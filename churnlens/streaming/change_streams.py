@@ -137,9 +137,12 @@ def state_through(
     if base_version is None:
         raise ValueError(f"no committed state under {state_root}")
     base = spark.read.parquet(sinks.version_path(_base_root(state_root), base_version))
-    deltas = sinks.read_if_present(spark, _delta_root(state_root))
+    names = [n for n in sinks.list_children(spark, _delta_root(state_root)) if n.startswith("batch=")]
+    batches = [int(n.removeprefix("batch=")) for n in names]
+    newer = any(base_version <= b and (bound is None or b < bound) for b in batches)
+    deltas = sinks.read_if_present(spark, _delta_root(state_root)) if newer else None
     if deltas is None:
-        return base
+        return base  # a folded base has one row per customer, so nothing is left to merge
     deltas = deltas.where(F.col("batch") >= F.lit(base_version))
     if bound is not None:
         deltas = deltas.where(F.col("batch") < F.lit(bound))

@@ -94,6 +94,17 @@ def test_current_state_stream_equals_batch_merge_across_restart(spark):
     assert {k: tuple(v) for k, v in got.items()} == {k: tuple(v) for k, v in want.items()}
 
 
+def test_a_folded_state_is_read_without_merging_it_again(spark):
+    work = new_output_dir(spark, "folded_test")
+    landing, checkpoint, state = (os.path.join(work, x) for x in ("landing", "checkpoint", "state"))
+    shuffles = lambda: cs.read_current_state(spark, state)._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+    for n, (rows, merges) in enumerate([(FIRST, 1), (SECOND, 0)]):
+        land(spark, rows, os.path.join(landing, f"f{n}"))
+        cs.start_current_state_stream(spark, landing + "/*", snapshot(spark), state, checkpoint, compact_every=2).awaitTermination()
+        assert shuffles() == merges
+    assert sorted(r.customerID for r in cs.read_current_state(spark, state).collect()) == ["A", "D", "HOT", "N"]
+
+
 def test_daily_events_stream_counts_each_change_once(spark):
     work = new_output_dir(spark, "daily_test")
     landing, checkpoint, out = (os.path.join(work, x) for x in ("landing", "checkpoint", "out"))
