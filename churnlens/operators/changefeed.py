annual_contract_effect: deal out plain windows by the number of events

Symptom: the plain windows for ordinary customers took more memory a task on large tables than the hourly ones before them.
Evidence: over 14 million customers and 22 million changes a task peaked at 520 MB, with the hourly windows at 302 MB in a run stopped after 330 s.
Fix: events are counted first and dealt out in shares of up to 250,000 rows, unless the session has more cores than that needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1874 -> 746 s, shuffle 10.73 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.72 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 302 -> 145 MB; at 6 GB of input CPU 9028 -> 3101 s, shuffle 64.54 -> 11.81 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 10.29 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 503 -> 738 MB; with hot keys, at 1 GB of input CPU 1523 -> 927 s, shuffle 9.63 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.64 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 185 MB.

@@ -191,6 +191,7 @@ def with_neighbour(
 
     Where no key has many events, most buckets hold a single one and the summary is as large as the
     events. ``bucket=None`` is for such keys: one shuffle on ``key`` and a plain window, with no summary.
+    Their events are counted first, so that a task's share does not grow with the table.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
@@ -198,7 +199,7 @@ def with_neighbour(
     shift = F.lag if direction == "previous" else F.lead
     if bucket is None:
         ev = events.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull())
-        ev = ev.repartition(key).dropDuplicates([key, *order])
+        ev = ev.repartition(tasks_for(ev.sparkSession, ev.count()), key).dropDuplicates([key, *order])
         return ev.withColumn(name, shift(item, 1).over(Window.partitionBy(key).orderBy(*order)))
     ev = events.withColumn("_bucket", bucket).where(F.col(key).isNotNull() & F.col("_bucket").isNotNull())
     ev = ev.repartition(key, "_bucket")

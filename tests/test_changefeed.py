@@ -190,3 +190,10 @@ def test_the_earlier_maximum_shuffles_events_once(spark):
     earlier = Window.partitionBy("customerID").orderBy("changed_at", "change_id").rowsBetween(Window.unboundedPreceding, -1)
     want = events.withColumn("most", F.max("MonthlyCharges").over(earlier))
     assert sorted((r.change_id, r.most) for r in found.collect()) == sorted((r.change_id, r.most) for r in want.collect())
+
+
+def test_plain_windows_get_shares_by_the_number_of_events(spark, monkeypatch):
+    events = spark.createDataFrame(make_feed(9)[1], FEED_SCHEMA)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 3)
+    placed = cf.with_neighbour(events, "customerID", ["changed_at", "change_id"], None)
+    assert placed.rdd.getNumPartitions() == -(-events.count() // 3)
